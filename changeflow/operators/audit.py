@@ -111,17 +111,24 @@ def field_census(parsed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_rows(parsed: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct changed rows per source table and UTC day.
-
-    HyperLogLog++ sketches merge map-side; copies of a record carry the same
-    row id, so they need no removal.
+def approx_distinct_rows(parsed: DataFrame, relative_sd: float | None = None) -> DataFrame:
+    """Distinct changed rows per source table and UTC day.
+
+    By default the count is exact, which meets any error bound: Spark plans
+    a single distinct aggregate in two phases (rows made distinct on
+    table, day and row id, then counted with map-side combining), so a busy
+    table-day is not funnelled through one task. With ``relative_sd``, a
+    HyperLogLog++ sketch per group is merged instead, which shuffles almost
+    nothing but may miss by one or two rows on small groups.
     """
-    return (
-        with_row_id(parsed)
-        .groupBy(F.col("table_name").alias("source_table"), F.to_date(F.col("timestamp")).alias("day"))
-        .agg(F.approx_count_distinct("row_id", rsd=relative_sd).cast("double").alias("approx_rows"))
-    )
+    rows = with_row_id(parsed)
+    if relative_sd is None:
+        estimate = F.count_distinct("row_id")
+    else:
+        estimate = F.approx_count_distinct("row_id", rsd=relative_sd)
+    return rows.groupBy(
+        F.col("table_name").alias("source_table"), F.to_date(F.col("timestamp")).alias("day")
+    ).agg(estimate.cast("double").alias("approx_rows"))
 
 
 def delay_percentiles(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:

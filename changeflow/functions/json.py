@@ -9,13 +9,25 @@ depth, which is the rule for accepting a message.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A JSON text whose first non-blank character opens an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
+def _wrapped(text: Column) -> Column:
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+
+
+def _object_of_wrapped(wrapped: Column, text: Column) -> Column:
+    one_value = (
+        F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
+        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    )
+    return F.when(one_value & text.rlike(_OBJECT_START), F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
 def parse_object(text: Column) -> Column:
     """Variant of ``text`` when it is exactly one JSON object, else null.
 
@@ -24,13 +36,22 @@ def parse_object(text: Column) -> Column:
     at any depth all give null. Spark's parser stops after the first value, so
     the text is parsed as the first item of ``[text,0]``: the array has exactly
     two items only when nothing but blanks follows the first value.
+
+    The expression refers to the parse three times; to parse once per row
+    use ``with_parsed_object``.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    one_value = (
-        F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
-    )
-    return F.when(one_value & text.rlike(_OBJECT_START), F.try_variant_get(wrapped, "$[0]", "variant"))
+    return _object_of_wrapped(_wrapped(text), text)
+
+
+def with_parsed_object(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add column ``out``: ``parse_object`` of column ``text``, parsed once.
+
+    The parse sits in a ``Generate`` of its own, so neither Catalyst's
+    collapsing of projections nor filters pushed down on the result can
+    copy it: each row is parsed exactly once.
+    """
+    parsed = df.select("*", F.inline(F.array(F.struct(_wrapped(F.col(text)).alias("_wrapped")))))
+    return parsed.select(*[F.col(f"`{c}`") for c in df.columns], _object_of_wrapped(F.col("_wrapped"), F.col(text)).alias(out))
 
 
 def field(obj: Column, name: str) -> Column:

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.operators.binding import bind_area, image_fields
+from changeflow.functions.json import object_map, with_parsed_object
+from changeflow.operators.binding import bind_area
+from changeflow.sources.topics import spread_over_cores
 from changeflow.schemas import AREA_COLUMNS
 
 MALFORMED = "malformed"
@@ -25,12 +27,12 @@ def classify_images(records: DataFrame) -> DataFrame:
     """Bind each image; ``reason`` is ``malformed`` (not exactly one JSON
     object without repeated field names), ``null_key`` (binds no ID) or null.
 
-    The bound fields come out of a ``Generate`` so that filters on them are
-    not pushed below and evaluated with a second parse.
+    Each image is parsed once (see ``with_parsed_object``).
     """
-    fields = image_fields(F.col("value"))
-    parsed = records.select("*", F.inline(F.array(F.struct(fields.alias("_fields")))))
-    bound = parsed.select("*", *bind_area(F.col("_fields")))
+    parsed = with_parsed_object(spread_over_cores(records), "value", "_obj")
+    bound = parsed.select(
+        *[F.col(f"`{c}`") for c in records.columns], object_map(F.col("_obj")).alias("_fields")
+    ).select("*", *bind_area(F.col("_fields")))
     reason = F.when(F.col("_fields").isNull(), F.lit(MALFORMED)).when(F.col("ID").isNull(), F.lit(NULL_KEY))
     return bound.withColumn("reason", reason).drop("_fields")
 

@@ -15,6 +15,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.sources.topics import spread_over_cores
 from changeflow.functions.json import (
     field,
     integral_value,
@@ -22,6 +23,7 @@ from changeflow.functions.json import (
     json_text,
     object_map,
     parse_object,
+    with_parsed_object,
     scalar_text,
     string_value,
     without_null_fields,
@@ -65,12 +67,9 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
     repeated field names, ``bad_data`` when ``data`` is present, not null and
     not an object, else null.
 
-    The parse sits below a ``Generate`` so that filters on the parsed fields
-    are not pushed under it and evaluated with a second parse.
+    Each record is parsed once (see ``with_parsed_object``).
     """
-    env = parse_object(F.col("value"))
-    parsed = F.inline(F.array(F.struct(env.alias("_env"))))
-    out = records.select("*", parsed)
+    out = with_parsed_object(spread_over_cores(records), "value", "_env")
     data = field(F.col("_env"), "data")
     data_map = object_map(data)
     status = (

@@ -22,7 +22,8 @@ from changeflow.session import new_output_dir
 from changeflow.sinks.files import write_json_lines, write_table
 from changeflow.sinks.keyed_table import DELETED, KeyedTable
 from changeflow.sources.tables import read_table, table_path
-from changeflow.sources.topics import read_log, read_log_stream
+from changeflow.functions.json import with_parsed_object
+from changeflow.sources.topics import read_log, read_log_stream, spread_over_cores
 from changeflow.streaming.dimension import DimensionLoader
 
 DIMENSION_GROUP = "province-dim-00"
@@ -149,7 +150,7 @@ def current_rows_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current image of every source row of every ``ods_`` topic, kept
     as one keyed table per topic."""
     records = read_log(spark, table_path(data_dir, "ods_log"))
-    obj = records.select("*", F.inline(F.array(F.struct(E.parse_object(F.col("value")).alias("_obj")))))
+    obj = with_parsed_object(spread_over_cores(records), "value", "_obj")
     images = obj.select(
         "topic",
         E.row_id(F.col("_obj")).alias("row_id"),

@@ -14,7 +14,7 @@ batch leaves the table unchanged. Deleted keys stay as tombstones
 Layout under ``root``::
 
     data/v=<version>/_p=<partition>/_b=<bucket>/*.parquet
-    manifest/v=<version>/*.parquet      (_p, _b, data_version)
+    manifest/v=<version>/*.parquet      (_p, _b, data_version, num_buckets)
 
 Assumes one writer at a time.
 """
@@ -37,6 +37,7 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("_p", T.StringType()),
         T.StructField("_b", T.IntegerType()),
         T.StructField("data_version", T.LongType()),
+        T.StructField("num_buckets", T.IntegerType()),
     ]
 )
 
@@ -46,7 +47,9 @@ class KeyedTable:
 
     ``partition_column``, when given, splits the table into independent
     tables, one per value (for example one per topic); each is stored in its
-    own folders and can be read alone.
+    own folders and can be read alone. ``num_buckets`` is fixed when the
+    table is first written; by default it is the session's number of
+    shuffle partitions, which is sized to the data.
     """
 
     def __init__(
@@ -56,7 +59,7 @@ class KeyedTable:
         keys: Sequence[str],
         order: Sequence[str],
         values: Sequence[str],
-        num_buckets: int = 32,
+        num_buckets: int | None = None,
         partition_column: str | None = None,
     ) -> None:
         self.spark = spark
@@ -78,11 +81,10 @@ class KeyedTable:
                 return v
         return 0
 
-    def _manifest(self, version: int) -> dict[tuple[str, int], int]:
+    def _manifest(self, version: int) -> DataFrame | None:
         if version == 0:
-            return {}
-        rows = self.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self.root}/manifest/v={version}").collect()
-        return {(r["_p"], r["_b"]): r["data_version"] for r in rows}
+            return None
+        return self.spark.read.schema(_MANIFEST_SCHEMA).parquet(f"{self.root}/manifest/v={version}")
 
     def _slot_path(self, data_version: int, part: str, bucket: int) -> str:
         return f"{self.root}/data/v={data_version}/_p={part}/_b={bucket}"
@@ -93,26 +95,31 @@ class KeyedTable:
             cols = [self.partition_column] + cols
         return cols + [o for o in self.order if o not in cols] + [DELETED]
 
-    def _read_slots(self, slots: dict[tuple[str, int], int]) -> DataFrame | None:
+    def _read_slots(self, slots: list[tuple[str, int, int]]) -> DataFrame | None:
         if not slots:
             return None
-        paths = [self._slot_path(v, p, b) for (p, b), v in sorted(slots.items())]
+        paths = [self._slot_path(v, p, b) for p, b, v in sorted(slots)]
         return self.spark.read.parquet(*paths)
 
     # -- reads --------------------------------------------------------------
     def read(self, include_deleted: bool = False) -> DataFrame | None:
-        """Current rows (without tombstones unless asked); None when empty."""
-        rows = self._read_slots(self._manifest(self.version()))
-        if rows is None:
+        """Current rows (without tombstones unless asked); None when empty.
+
+        Only the manifest, one row per bucket, passes through the driver.
+        """
+        manifest = self._manifest(self.version())
+        if manifest is None:
             return None
-        if not include_deleted:
+        slots = [(r["_p"], r["_b"], r["data_version"]) for r in manifest.collect()]
+        rows = self._read_slots(slots)
+        if rows is not None and not include_deleted:
             rows = rows.where(~F.col(DELETED))
         return rows
 
     # -- writes -------------------------------------------------------------
-    def _slot_columns(self, df: DataFrame) -> DataFrame:
+    def _slot_columns(self, df: DataFrame, num_buckets: int) -> DataFrame:
         part = F.col(self.partition_column).cast("string") if self.partition_column else F.lit("all")
-        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.num_buckets)).cast("int")
+        bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(num_buckets)).cast("int")
         return df.withColumn("_p", part).withColumn("_b", bucket)
 
     def upsert(self, changes: DataFrame) -> int:
@@ -125,27 +132,38 @@ class KeyedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         cols = self._columns()
         group_keys = ([self.partition_column] if self.partition_column else []) + self.keys
-        batch = latest_per_key(
-            changes.select(*cols), group_keys, self.order, [c for c in cols if c not in group_keys]
-        )
-        batch = self._slot_columns(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        rest = [c for c in cols if c not in group_keys]
+        current_version = self.version()
+        manifest = self._manifest(current_version)
+        if manifest is None:
+            num_buckets = self.num_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        else:
+            num_buckets = manifest.select("num_buckets").first()["num_buckets"]
+        batch = self._slot_columns(latest_per_key(changes.select(*cols), group_keys, self.order, rest), num_buckets)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = {(r["_p"], r["_b"]) for r in batch.select("_p", "_b").distinct().collect()}
-            current_version = self.version()
-            if not touched:
+            touched = batch.select("_p", "_b").distinct()
+            merged_input = batch
+            if manifest is not None:
+                touched_slots = {(r["_p"], r["_b"]) for r in touched.collect()}
+                if not touched_slots:
+                    return current_version
+                current = self._read_slots(
+                    [
+                        (r["_p"], r["_b"], r["data_version"])
+                        for r in manifest.collect()
+                        if (r["_p"], r["_b"]) in touched_slots
+                    ]
+                )
+                if current is not None:
+                    merged_input = batch.unionByName(self._slot_columns(current.select(*cols), num_buckets))
+            elif batch.isEmpty():
                 return current_version
-            manifest = self._manifest(current_version)
-            current = self._read_slots({s: v for s, v in manifest.items() if s in touched})
-            merged_input = batch if current is None else batch.unionByName(
-                self._slot_columns(current.select(*cols))
-            )
             # Clustering on the slot satisfies the aggregation on slot and key,
-            # so the merge costs one shuffle and writes one file per bucket.
+            # so the merge costs one shuffle and each task writes whole buckets.
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             merged = latest_per_key(
-                merged_input.repartition(len(touched), "_p", "_b"),
-                ["_p", "_b"] + group_keys,
-                self.order,
-                [c for c in cols if c not in group_keys],
+                merged_input.repartition(tasks, "_p", "_b"), ["_p", "_b"] + group_keys, self.order, rest
             )
             new_version = current_version + 1
             (
@@ -154,13 +172,16 @@ class KeyedTable:
                 .partitionBy("_p", "_b")
                 .parquet(f"{self.root}/data/v={new_version}")
             )
-            new_manifest = dict(manifest)
-            for slot in touched:
-                new_manifest[slot] = new_version
-            rows = [(p, b, v) for (p, b), v in sorted(new_manifest.items())]
+            written = touched.select(
+                "_p",
+                "_b",
+                F.lit(new_version).cast("bigint").alias("data_version"),
+                F.lit(num_buckets).cast("int").alias("num_buckets"),
+            )
+            kept = None if manifest is None else manifest.join(touched, ["_p", "_b"], "left_anti")
+            new_manifest = written if kept is None else kept.unionByName(written)
             (
-                self.spark.createDataFrame(rows, _MANIFEST_SCHEMA)
-                .coalesce(1)
+                new_manifest.coalesce(1)
                 .write.mode("overwrite")
                 .parquet(f"{self.root}/manifest/v={new_version}")
             )

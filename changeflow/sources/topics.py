@@ -70,6 +70,21 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, s
     )
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer tasks than cores.
+
+    Parsing JSON is CPU-bound, and a log written as few large row groups
+    scans as few tasks. A large log scans as many more splits than cores, and
+    then this returns ``df`` unchanged; streaming DataFrames are left alone.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def topic_records(log: DataFrame, topic: str) -> DataFrame:
     """The records of one topic; the filter reaches the Parquet scan."""
     return log.where(F.col("topic") == topic)

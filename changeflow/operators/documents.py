@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.functions.text import highlight, tokens
 from changeflow.operators.latest import latest_per_key
@@ -18,6 +19,13 @@ from changeflow.operators.latest import latest_per_key
 BODY = ["id", "name", "score", "actors"]
 
 
+def documents_from_json(items: DataFrame, text: str, body: StructType) -> DataFrame:
+    """Parse JSON document text into the typed body ``body`` (one column per
+    field, nested arrays kept); other columns of ``items`` stay."""
+    parsed = F.from_json(F.col(text), body)
+    return items.select(*[c for c in items.columns if c != text], *[parsed[f.name].alias(f.name) for f in body.fields])
+
+
 def current_documents(items: DataFrame) -> DataFrame:
     """Per (index_name, doc_id), the fields of the highest version.
 

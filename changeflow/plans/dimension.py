@@ -21,6 +21,7 @@ from changeflow.schemas import AREA_COLUMNS
 from changeflow.session import new_output_dir
 from changeflow.sinks.files import write_json_lines, write_table
 from changeflow.sinks.keyed_table import DELETED, KeyedTable
+from changeflow.sources.keyed import query_table
 from changeflow.sources.tables import read_table, table_path
 from changeflow.functions.json import with_parsed_object
 from changeflow.sources.topics import read_log, read_log_stream, spread_over_cores
@@ -189,7 +190,8 @@ def lookup_areas_by_name(spark: SparkSession, data_dir: str, name: str | None =
     """
     dim = read_table(spark, data_dir, "dim_province")
     if name is not None:
-        return dim.where(F.col("NAME") == F.lit(name)).select(*AREA_COLUMNS)
+        sql = "SELECT ID, NAME, CODE, PCODE, FIELD_KEY, DISTRICT_ID FROM dim_province WHERE NAME = :name"
+        return query_table(spark, dim, "dim_province", sql, {"name": name})
     shared = dim.where(F.col("NAME").isNotNull()).groupBy("NAME").count().where(F.col("count") > 1)
     return areas.by_name(dim, shared).select(*AREA_COLUMNS)
 

@@ -85,6 +85,24 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     return df.repartition(cores)
 
 
+def record_values(records: DataFrame) -> DataFrame:
+    """The message text of each record."""
+    return records.select(F.col("value").cast("string").alias("value"))
+
+
+def positions_to_kafka_offsets(topic: str, positions: DataFrame) -> str:
+    """Kafka's ``startingOffsets`` JSON for stored positions of one topic.
+
+    ``positions`` (partition_id, topic_offset) has one row per partition of
+    the topic, a size fixed by the topic's layout, so it is collected.
+    Partitions without a position start at their earliest offset (-2).
+    """
+    import json
+
+    offsets = {str(r["partition_id"]): int(r["topic_offset"]) for r in positions.collect()}
+    return json.dumps({topic: offsets})
+
+
 def topic_records(log: DataFrame, topic: str) -> DataFrame:
     """The records of one topic; the filter reaches the Parquet scan."""
     return log.where(F.col("topic") == topic)

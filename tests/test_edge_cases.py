@@ -211,3 +211,27 @@ def test_stored_rows_lose_to_any_change(spark):
     table = new_table(spark, "keyed_stored")
     table.upsert(stored_rows(dim).unionByName(images))
     assert table_rows(table) == {"1": ("new", None)}
+
+
+def test_lookup_by_name_binds_the_name_as_a_parameter(spark):
+    import tempfile
+
+    from changeflow.plans.dimension import lookup_areas_by_name
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = [("1", "a'b", "c1", None, "prov", "1"), ("2", "a'b ", "c2", "c1", "city", "2"), ("3", None, "c3", "c1", "city", "3")]
+    spark.createDataFrame(rows, ",".join(f"{c} string" for c in AREA_COLUMNS)).write.parquet(f"{folder}/dim_province.parquet")
+    assert [r["ID"] for r in lookup_areas_by_name(spark, folder, "a'b").collect()] == ["1"]
+    assert lookup_areas_by_name(spark, folder, "nobody").count() == 0
+
+
+def test_documents_from_json(spark):
+    from changeflow.operators.documents import documents_from_json
+    from changeflow.schemas import MOVIE_SCHEMA
+    from pyspark.sql.types import StructType
+
+    body = StructType([f for f in MOVIE_SCHEMA.fields if f.name in ("id", "name", "score", "actors")])
+    # A made-up movie document.
+    text = '{"id":300,"name":"天龙八部","score":9.0,"actors":[{"id":66,"name":"李若彤"}]}'
+    row = documents_from_json(spark.createDataFrame([("2", text)], "doc_id string, body string"), "body", body).first()
+    assert (row["doc_id"], row["id"], row["name"], row["actors"][0]["name"]) == ("2", 300, "天龙八部", "李若彤")

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.operators import envelopes as E
-from changeflow.operators.ordered import number_rows
 from changeflow.operators.progress import latest_positions
 from changeflow.plans import CHANGE_TOPIC, PROVINCE_TABLE, change_log, stream_source_path
 from changeflow.session import new_output_dir
 from changeflow.sinks.ledger import read_ledger
+from changeflow.sinks.topics import keyed_messages
 from changeflow.sources import fs
 from changeflow.sources.tables import read_table, table_path
 from changeflow.sources.topics import from_positions, read_log_stream
@@ -75,25 +75,6 @@ def resume_split_from_ledger(
     return splitter.read_output(spark)
 
 
-def keyed_messages(routed: DataFrame, partitions: int = 4) -> DataFrame:
-    """Keyed messages for ``ods_`` topics with per-partition offsets.
-
-    ``routed`` has topic, source position, ``key`` and ``value``. Equal keys
-    of a topic share a partition; messages without a key are spread by their
-    source position. Offsets run 0, 1, 2 ... per topic partition in source
-    order (source offset, then source partition), so a retried write numbers
-    the same way.
-    """
-    part = F.when(
-        F.col("key").isNotNull(), F.pmod(F.xxhash64("key"), F.lit(partitions))
-    ).otherwise(F.pmod(F.xxhash64("source_partition", "source_offset"), F.lit(partitions)))
-    placed = routed.withColumn("partition", part.cast("int"))
-    numbered = number_rows(
-        placed, ["topic", "partition"], ["source_offset", "source_partition"], "source_offset", "offset"
-    )
-    return numbered.select("topic", "partition", "offset", "key", "value")
-
-
 def write_keyed_ods_topics(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
     """Rule-selected row images as keyed messages in four partitions per topic."""
     parsed = E.parse_envelopes(change_log(spark, data_dir))

@@ -75,6 +75,22 @@ def load_province_dimension(spark: SparkSession, data_dir: str, trigger: str | N
     return table.read().select(*AREA_COLUMNS)
 
 
+def province_dimension_via_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two ingestion streams chained: the splitter forwards ``t_province``
+    changes to the ``ods_t_province`` topic files, and the dimension stream
+    reads that topic and upserts the stored dimension. Both run until the
+    input is consumed; the result equals the one-batch backfill."""
+    from changeflow.plans.splitter import run_split
+
+    splitter = run_split(spark, data_dir, "province_dimension_via_streams", E.table_is([PROVINCE_TABLE]))
+    out = new_output_dir(spark, "province_dimension_via_streams")
+    table = area_table(spark, f"{out}/dimension")
+    table.upsert(stored_rows(read_table(spark, data_dir, "dim_province")))
+    loader = DimensionLoader(table, f"{out}/quarantine", f"{out}/ledger", f"{out}/checkpoint", DIMENSION_GROUP)
+    loader.start(splitter.read_output_stream(spark, PROVINCE_TOPIC)).awaitTermination()
+    return table.read().select(*AREA_COLUMNS)
+
+
 def _province_changes(spark: SparkSession, data_dir: str, quarantine_dir: str | None) -> DataFrame:
     """Forwarded ``t_province`` changes bound to area columns, ordered by
     source position, keeping the change type. Rejected records and images

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.functions.json import without_null_fields
@@ -22,6 +23,30 @@ from changeflow.streaming import run_tag, start_options
 
 ROUTED_COLUMNS = ["topic", "source_partition", "source_offset", "value"]
 
+# Forwarded records as stored: partitioned by topic, then by micro-batch.
+FORWARDED_SCHEMA = T.StructType(
+    [
+        T.StructField("source_partition", T.IntegerType()),
+        T.StructField("source_offset", T.LongType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("_batch", T.StringType()),
+    ]
+)
+
+
+def forwarded_as_log(forwarded: DataFrame) -> DataFrame:
+    """Forwarded records in the broker record schema (no key)."""
+    return forwarded.select(
+        F.lit(None).cast("string").alias("key"),
+        "value",
+        "topic",
+        F.col("source_partition").alias("partition"),
+        F.col("source_offset").alias("offset"),
+        "timestamp",
+    )
+
 
 def classify_batch(records: DataFrame, selected: Column, prefix: str = E.ODS_PREFIX) -> DataFrame:
     """One row per record with plain columns: position, ``kind`` (``routed``,
@@ -39,6 +64,7 @@ def classify_batch(records: DataFrame, selected: Column, prefix: str = E.ODS_PRE
         F.when(routed, without_null_fields(F.col("_data_map"))).alias("out_value"),
         F.when(E.is_rejected(), F.col("value")).alias("raw_value"),
         F.col("status").alias("reason"),
+        "timestamp",
     )
 
 
@@ -51,6 +77,7 @@ def routed_rows(classified: DataFrame) -> DataFrame:
             F.col("partition").alias("source_partition"),
             F.col("offset").alias("source_offset"),
             F.col("out_value").alias("value"),
+            "timestamp",
         )
         .dropDuplicates(["topic", "source_partition", "source_offset"])
     )
@@ -110,5 +137,19 @@ class Splitter:
         """Everything forwarded so far."""
         return spark.read.parquet(self.output).select(*ROUTED_COLUMNS)
 
+    def read_output_stream(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The forwarded records of ``topic`` as a stream of topic records.
+
+        Forwarding keeps each record's source partition and offset, so they
+        serve as its position in the file-backed topic (with gaps), and a
+        key's changes keep their order.
+        """
+        forwarded = (
+            spark.readStream.schema(FORWARDED_SCHEMA)
+            .parquet(self.output)
+            .where(F.col("topic") == topic)
+        )
+        return forwarded_as_log(forwarded)
+
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.quarantine).select("partition", "offset", "raw_value", "reason")

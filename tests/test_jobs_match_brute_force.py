@@ -307,6 +307,10 @@ def test_changes_to_province_dimension(spark, data_dir):
     assert _dim(dimension.changes_to_province_dimension(spark, data_dir)) == B.province_dimension(data_dir)
 
 
+def test_province_dimension_via_streams(spark, data_dir):
+    assert _dim(dimension.province_dimension_via_streams(spark, data_dir)) == B.province_dimension(data_dir)
+
+
 def test_province_dimension_with_deletes(spark, data_dir):
     got = _dim(dimension.province_dimension_with_deletes(spark, data_dir))
     assert got == B.province_dimension(data_dir, with_deletes=True)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.operators.ordered import DEFAULT_CHUNK, chunk_of
 from changeflow.sources.topics import POSITION
 
 
@@ -51,35 +52,54 @@ def latest_positions(ledger: DataFrame, topic: str | None = None, group_id: str
     )
 
 
-def consumer_lag(positions: DataFrame, logs: DataFrame) -> DataFrame:
+def consumer_lag(positions: DataFrame, logs: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Saved position, log end and unread record count per group partition.
 
     ``positions`` has one row per (group_id, topic, partition_id); ``logs``
     holds records of every topic. ``pending`` counts distinct offsets at or
     above the position; ``end_offset`` is null for a partition without
     records.
+
+    Offsets are counted per fixed-width chunk. A position takes whole chunks
+    above its own from that small table and compares offsets one by one only
+    inside its own chunk, so no group is paired with a whole partition.
     """
-    distinct = logs.select(*POSITION).distinct()
-    ends = distinct.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("end_offset"))
+    distinct = logs.select(*POSITION).distinct().withColumn("_chunk", chunk_of(F.col("offset"), chunk))
+    per_chunk = distinct.groupBy("topic", "partition", "_chunk").agg(
+        F.count("*").alias("_n"), F.max("offset").alias("_max")
+    )
+    ends = per_chunk.groupBy("topic", "partition").agg((F.max("_max") + 1).alias("end_offset"))
     pos = positions.select(
-        "group_id", "topic", F.col("partition_id").alias("partition"), F.col("topic_offset").alias("position")
+        "group_id",
+        "topic",
+        F.col("partition_id").alias("partition"),
+        F.col("topic_offset").alias("position"),
+        chunk_of(F.col("topic_offset"), chunk).alias("_pchunk"),
+    )
+    keys = ["group_id", "topic", "partition"]
+    above = (
+        pos.join(per_chunk, ["topic", "partition"])
+        .where(F.col("_chunk") > F.col("_pchunk"))
+        .groupBy(*keys)
+        .agg(F.sum("_n").alias("_above"))
     )
-    pending = (
+    within = (
         pos.join(distinct, ["topic", "partition"])
-        .where(F.col("offset") >= F.col("position"))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count("*").alias("pending"))
+        .where((F.col("_chunk") == F.col("_pchunk")) & (F.col("offset") >= F.col("position")))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("_within"))
     )
     return (
         pos.join(ends, ["topic", "partition"], "left")
-        .join(pending, ["group_id", "topic", "partition"], "left")
+        .join(above, keys, "left")
+        .join(within, keys, "left")
         .select(
             "group_id",
             "topic",
             F.col("partition").alias("partition_id"),
             "position",
             "end_offset",
-            F.coalesce("pending", F.lit(0)).cast("bigint").alias("pending"),
+            (F.coalesce("_above", F.lit(0)) + F.coalesce("_within", F.lit(0))).cast("bigint").alias("pending"),
         )
     )
 

@@ -12,6 +12,7 @@ from changeflow.functions.json import (
     without_null_fields,
 )
 from changeflow.functions.text import highlight, query_tokens_pattern, tokens
+from changeflow.functions.time import utc_date, utc_minute
 
 __all__ = [
     "field",
@@ -26,4 +27,6 @@ __all__ = [
     "tokens",
     "highlight",
     "query_tokens_pattern",
+    "utc_date",
+    "utc_minute",
 ]

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.time import utc_date, utc_minute
 from changeflow.operators import envelopes as E
 from changeflow.operators.ordered import running_max_before
 
@@ -37,7 +38,7 @@ def minute_counts(parsed: DataFrame) -> DataFrame:
         "partition",
         "offset",
         F.col("table_name").alias("source_table"),
-        F.date_trunc("minute", F.col("timestamp")).alias("window_start"),
+        utc_minute(F.col("timestamp")).alias("window_start"),
     ).dropDuplicates(["partition", "offset"])
     return per_record.groupBy("source_table", "window_start").agg(F.count("*").alias("changes"))
 
@@ -127,7 +128,7 @@ def approx_distinct_rows(parsed: DataFrame, relative_sd: float | None = None) ->
     else:
         estimate = F.approx_count_distinct("row_id", rsd=relative_sd)
     return rows.groupBy(
-        F.col("table_name").alias("source_table"), F.to_date(F.col("timestamp")).alias("day")
+        F.col("table_name").alias("source_table"), utc_date(F.col("timestamp")).alias("day")
     ).agg(estimate.cast("double").alias("approx_rows"))
 
 

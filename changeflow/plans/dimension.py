@@ -134,11 +134,12 @@ def province_dimension_with_deletes(spark: SparkSession, data_dir: str) -> DataF
     return table.read().select(*AREA_COLUMNS)
 
 
-DEFAULT_CUTOFF = "2026-06-04 00:00:00"
+# Instants carry their zone, so the cutoff means the same in any session.
+DEFAULT_CUTOFF = "2026-06-04T00:00:00Z"
 
 
 def province_dimension_as_of(spark: SparkSession, data_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """The area dimension as it stood at ``cutoff`` (UTC broker time).
+    """The area dimension as it stood at ``cutoff`` (an ISO instant).
 
     Only changes with a broker timestamp at or before the cutoff apply; among
     them the greatest source position wins, whatever the timestamps' order.

@@ -235,3 +235,17 @@ def test_documents_from_json(spark):
     text = '{"id":300,"name":"天龙八部","score":9.0,"actors":[{"id":66,"name":"李若彤"}]}'
     row = documents_from_json(spark.createDataFrame([("2", text)], "doc_id string, body string"), "body", body).first()
     assert (row["doc_id"], row["id"], row["name"], row["actors"][0]["name"]) == ("2", 300, "天龙八部", "李若彤")
+
+
+def test_utc_buckets_ignore_the_session_time_zone(spark):
+    from changeflow.functions.time import utc_date, utc_minute
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        df = spark.sql("SELECT timestamp'2026-06-03 23:59:30+00:00' AS t")
+        row = df.select(utc_date(F.col("t")).alias("d"), F.unix_micros(utc_minute(F.col("t"))).alias("m")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert row["d"] == dt.date(2026, 6, 3)
+    assert row["m"] == int(dt.datetime(2026, 6, 3, 23, 59, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000

@@ -32,6 +32,10 @@ def spark():
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["odd", "sf0.001"])
+# Table folders the job tests run on; TEST_TABLE_FOLDERS (comma list) picks others.
+FOLDERS = os.environ.get("TEST_TABLE_FOLDERS", "odd,sf0.001").split(",")
+
+
+@pytest.fixture(scope="session", params=FOLDERS)
 def data_dir(request):
     return f"{data_root()}/{request.param}"

@@ -22,7 +22,6 @@ from changeflow.functions.json import (
     is_json_null,
     json_text,
     object_map,
-    parse_object,
     with_parsed_object,
     scalar_text,
     string_value,
@@ -165,6 +164,16 @@ def select_changes(parsed: DataFrame, selected: Column) -> DataFrame:
     return parsed.where(~is_rejected() & has_fields() & selected)
 
 
+def forwarded_fields() -> Column:
+    """The row image as forwarded: ``data`` without its top-level null fields."""
+    return F.map_filter(F.col("_data_map"), lambda k, v: ~is_json_null(v))
+
+
+def forwarded_value() -> Column:
+    """JSON text of the forwarded row image; numbers keep every digit."""
+    return without_null_fields(F.col("_data_map"))
+
+
 def route(changes: DataFrame, prefix: str = ODS_PREFIX) -> DataFrame:
     """Address each change to ``<prefix><table>`` with its bare row image.
 
@@ -175,7 +184,7 @@ def route(changes: DataFrame, prefix: str = ODS_PREFIX) -> DataFrame:
         F.concat(F.lit(prefix), F.col("table_name")).alias("topic"),
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
-        without_null_fields(F.col("_data_map")).alias("value"),
+        forwarded_value().alias("value"),
     )
 
 

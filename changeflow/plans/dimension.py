@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from changeflow.operators import areas
 from changeflow.operators import envelopes as E
-from changeflow.operators.binding import bind_area, image_fields, rows_to_json
+from changeflow.operators.binding import bind_area, rows_to_json
 from changeflow.operators.dimension import (
     ORDER,
     classify_images,
@@ -96,9 +96,8 @@ def _province_changes(spark: SparkSession, data_dir: str, quarantine_dir: str |
     source position, keeping the change type. Rejected records and images
     without an ID go to ``quarantine_dir`` when given."""
     parsed = E.parse_envelopes(change_log(spark, data_dir))
-    forwarded = F.map_filter(F.col("_data_map"), lambda k, v: ~E.is_json_null(v))
     changes = E.select_changes(parsed, E.table_is([PROVINCE_TABLE])).select(
-        "partition", "offset", "op_type", *bind_area(forwarded), E.without_null_fields(forwarded).alias("_image")
+        "partition", "offset", "op_type", *bind_area(E.forwarded_fields()), E.forwarded_value().alias("_image")
     )
     if quarantine_dir is not None:
         rejected = E.quarantine(parsed)
@@ -147,10 +146,9 @@ def province_dimension_as_of(spark: SparkSession, data_dir: str, cutoff: str = D
     parsed = E.parse_envelopes(
         change_log(spark, data_dir).where(F.col("timestamp") <= F.to_timestamp(F.lit(cutoff)))
     )
-    forwarded = F.map_filter(F.col("_data_map"), lambda k, v: ~E.is_json_null(v))
     changes = (
         E.select_changes(parsed, E.table_is([PROVINCE_TABLE]))
-        .select(*bind_area(forwarded), F.col("offset").alias("_offset"), F.col("partition").alias("_partition"))
+        .select(*bind_area(E.forwarded_fields()), F.col("offset").alias("_offset"), F.col("partition").alias("_partition"))
         .where(F.col("ID").isNotNull())
     )
     rows = stored_rows(read_table(spark, data_dir, "dim_province")).unionByName(changes)
@@ -235,5 +233,4 @@ __all__ = [
     "orphan_area_parents",
     "lookup_areas_by_name",
     "export_dimension_json",
-    "image_fields",
 ]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.json import scalar_text
 from changeflow.operators import envelopes as E
 from changeflow.operators.progress import latest_positions
 from changeflow.plans import CHANGE_TOPIC, PROVINCE_TABLE, change_log, stream_source_path
@@ -84,7 +85,7 @@ def write_keyed_ods_topics(spark: SparkSession, data_dir: str, partitions: int =
         F.col("partition").alias("source_partition"),
         F.col("offset").alias("source_offset"),
         E.row_id(F.col("_data")).alias("key"),
-        E.without_null_fields(F.col("_data_map")).alias("value"),
+        E.forwarded_value().alias("value"),
     ).dropDuplicates(["source_partition", "source_offset"])
     messages = keyed_messages(routed, partitions)
     out = new_output_dir(spark, "keyed_ods_topics")
@@ -102,7 +103,7 @@ def order_user_status(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = E.select_changes(parsed, E.rules_predicate(E.DEFAULT_RULES)).where(
         F.col("table_name") == "order_warn"
     )
-    uid = E.scalar_text(F.try_element_at(F.col("_data_map"), F.lit("user_id")))
+    uid = scalar_text(F.try_element_at(F.col("_data_map"), F.lit("user_id")))
     per_order = orders.select("partition", "offset", uid.alias("user_id")).dropDuplicates(["partition", "offset"])
     counts = per_order.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.count("*").alias("orders"))
     users = read_table(spark, data_dir, "user_status").select("user_id", "if_consumerd")

@@ -117,6 +117,12 @@ class KeyedTable:
         return rows
 
     # -- writes -------------------------------------------------------------
+    def _parallelism(self) -> int:
+        """The session's shuffle partition count, or the cluster's cores when
+        that setting is not a number."""
+        setting = self.spark.conf.get("spark.sql.shuffle.partitions")
+        return int(setting) if setting.isdigit() else self.spark.sparkContext.defaultParallelism
+
     def _slot_columns(self, df: DataFrame, num_buckets: int) -> DataFrame:
         part = F.col(self.partition_column).cast("string") if self.partition_column else F.lit("all")
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(num_buckets)).cast("int")
@@ -136,7 +142,7 @@ class KeyedTable:
         current_version = self.version()
         manifest = self._manifest(current_version)
         if manifest is None:
-            num_buckets = self.num_buckets or int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            num_buckets = self.num_buckets or self._parallelism()
         else:
             num_buckets = manifest.select("num_buckets").first()["num_buckets"]
         batch = self._slot_columns(latest_per_key(changes.select(*cols), group_keys, self.order, rest), num_buckets)
@@ -161,7 +167,7 @@ class KeyedTable:
                 return current_version
             # Clustering on the slot satisfies the aggregation on slot and key,
             # so the merge costs one shuffle and each task writes whole buckets.
-            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            tasks = self._parallelism()
             merged = latest_per_key(
                 merged_input.repartition(tasks, "_p", "_b"), ["_p", "_b"] + group_keys, self.order, rest
             )

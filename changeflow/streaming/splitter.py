@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from changeflow.functions.json import without_null_fields
 from changeflow.operators import envelopes as E
 from changeflow.operators.progress import batch_end_offsets
 from changeflow.sinks.ledger import ledger_rows, write_ledger_batch
@@ -61,7 +60,7 @@ def classify_batch(records: DataFrame, selected: Column, prefix: str = E.ODS_PRE
         "offset",
         kind.alias("kind"),
         F.when(routed, F.concat(F.lit(prefix), F.col("table_name"))).alias("out_topic"),
-        F.when(routed, without_null_fields(F.col("_data_map"))).alias("out_value"),
+        F.when(routed, E.forwarded_value()).alias("out_value"),
         F.when(E.is_rejected(), F.col("value")).alias("raw_value"),
         F.col("status").alias("reason"),
         "timestamp",

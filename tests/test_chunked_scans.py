@@ -7,7 +7,6 @@ import random
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from changeflow.operators.ordered import number_rows, running_max_before
 from changeflow.operators.progress import consumer_lag

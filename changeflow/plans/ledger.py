@@ -13,7 +13,7 @@ from changeflow.sinks.ledger import LEDGER_COLUMNS, ledger_rows, read_ledger
 from changeflow.sinks.topics import write_topics
 from changeflow.sources.tables import table_path
 from changeflow.sources.topics import from_positions, read_log
-from changeflow.streaming.splitter import classify_batch, routed_rows
+from changeflow.streaming.splitter import classify_batch, one_per_position, routed_rows
 
 
 def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def update_offset_ledger(
     positions = progress.latest_positions(_ledger(spark, data_dir), topic, group_id)
     batch = from_positions(change_log(spark, data_dir), positions)
     out = new_output_dir(spark, "update_offset_ledger")
-    classified = classify_batch(batch, E.table_is([PROVINCE_TABLE]))
+    classified = one_per_position(classify_batch(batch, E.table_is([PROVINCE_TABLE])))
     write_topics(routed_rows(classified), f"{out}/topics")
     ends = progress.batch_end_offsets(batch.select("topic", "partition", "offset"))
     rows = ledger_rows(ends, group_id, None).select(*LEDGER_COLUMNS)

@@ -67,28 +67,25 @@ def classify_batch(records: DataFrame, selected: Column, prefix: str = E.ODS_PRE
     )
 
 
+def one_per_position(classified: DataFrame) -> DataFrame:
+    """Classified records without the copies of a record (same position)."""
+    return classified.dropDuplicates(["source_topic", "partition", "offset"])
+
+
 def routed_rows(classified: DataFrame) -> DataFrame:
-    """Forwarded records, one per source position."""
-    return (
-        classified.where(F.col("kind") == "routed")
-        .select(
-            F.col("out_topic").alias("topic"),
-            F.col("partition").alias("source_partition"),
-            F.col("offset").alias("source_offset"),
-            F.col("out_value").alias("value"),
-            "timestamp",
-        )
-        .dropDuplicates(["topic", "source_partition", "source_offset"])
+    """Forwarded records of classified records that are one per position."""
+    return classified.where(F.col("kind") == "routed").select(
+        F.col("out_topic").alias("topic"),
+        F.col("partition").alias("source_partition"),
+        F.col("offset").alias("source_offset"),
+        F.col("out_value").alias("value"),
+        "timestamp",
     )
 
 
 def rejected_rows(classified: DataFrame) -> DataFrame:
-    """Quarantined records, one per source position."""
-    return (
-        classified.where(F.col("kind") == "rejected")
-        .select("partition", "offset", "raw_value", "reason")
-        .dropDuplicates(["partition", "offset"])
-    )
+    """Quarantined records of classified records that are one per position."""
+    return classified.where(F.col("kind") == "rejected").select("partition", "offset", "raw_value", "reason")
 
 
 class Splitter:
@@ -114,7 +111,11 @@ class Splitter:
         self.run = run_tag(checkpoint)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        classified = classify_batch(batch, self.selected, self.prefix).persist(StorageLevel.MEMORY_AND_DISK)
+        # One shuffle drops copies; both outputs and the ledger then read the
+        # persisted rows without another.
+        classified = one_per_position(classify_batch(batch, self.selected, self.prefix)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
             write_batch_partition(routed_rows(classified), self.output, self.run, batch_id, ["topic"])
             write_batch_partition(rejected_rows(classified), self.quarantine, self.run, batch_id)

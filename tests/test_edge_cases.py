@@ -18,7 +18,7 @@ from changeflow.operators.dimension import ORDER, classify_images, image_changes
 from changeflow.schemas import AREA_COLUMNS, LOG_SCHEMA
 from changeflow.session import new_output_dir
 from changeflow.sinks.keyed_table import KeyedTable
-from changeflow.streaming.splitter import classify_batch, rejected_rows, routed_rows
+from changeflow.streaming.splitter import classify_batch, one_per_position, rejected_rows, routed_rows
 
 T0 = dt.datetime(2026, 6, 1)
 
@@ -29,7 +29,7 @@ def log(spark, values, topic="shop_binlog"):
 
 
 def split(spark, values):
-    classified = classify_batch(log(spark, values), E.table_is(["t_province"]))
+    classified = one_per_position(classify_batch(log(spark, values), E.table_is(["t_province"])))
     routed = {r["source_offset"]: json.loads(r["value"], parse_float=Decimal) for r in routed_rows(classified).collect()}
     rejected = {r["offset"]: r["reason"] for r in rejected_rows(classified).collect()}
     return routed, rejected
@@ -94,7 +94,7 @@ def test_rules_predicate(spark):
         '{"table":"t_province","type":"insert","data":{"id":1}}',
         '{"table":"cart_info","type":"insert","data":{"id":1}}',
     ]
-    classified = classify_batch(log(spark, values), E.rules_predicate(E.DEFAULT_RULES))
+    classified = one_per_position(classify_batch(log(spark, values), E.rules_predicate(E.DEFAULT_RULES)))
     got = {r["source_offset"]: r["topic"] for r in routed_rows(classified).collect()}
     assert got == {0: "ods_order_warn", 3: "ods_user_warn", 4: "ods_base_province"}
 

@@ -18,7 +18,7 @@ from changeflow.session import new_output_dir
 from changeflow.sinks.ledger import read_ledger
 from changeflow.sources.topics import read_log, read_log_stream
 from changeflow.streaming.dimension import DimensionLoader
-from changeflow.streaming.splitter import ROUTED_COLUMNS, Splitter, classify_batch, routed_rows
+from changeflow.streaming.splitter import ROUTED_COLUMNS, Splitter, classify_batch, one_per_position, routed_rows
 
 
 def write_feed_files(spark, data_dir, table, folder, parts):
@@ -53,7 +53,7 @@ def splitter_for(spark, name):
 
 def expected_split(spark, data_dir):
     batch = read_log(spark, f"{data_dir}/change_log.parquet").where(F.col("topic") == "shop_binlog")
-    routed = routed_rows(classify_batch(batch, E.table_is(["t_province"]))).select(*ROUTED_COLUMNS)
+    routed = routed_rows(one_per_position(classify_batch(batch, E.table_is(["t_province"])))).select(*ROUTED_COLUMNS)
     return sorted(tuple(r) for r in routed.collect())
 
 

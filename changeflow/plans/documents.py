@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.text import highlight
 from changeflow.operators import documents as D
+from changeflow.schemas import MOVIE_SCHEMA
 from changeflow.session import new_output_dir
 from changeflow.sinks.keyed_table import KeyedTable
 from changeflow.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 MOVIE_INDEX = "movie_index_5"
 DEFAULT_QUERY = "天龙"
 DEFAULT_ACTOR = "温若岚"
@@ -37,9 +42,16 @@ def index_documents(spark: SparkSession, items: DataFrame, root: str) -> tuple[K
 
 
 def index_movie_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all movie documents into their indexes; each index's content."""
-    table, _ = index_documents(spark, movie_items(spark, data_dir), new_output_dir(spark, "movie_indexes"))
-    return table.read().select(*INDEX_COLUMNS)
+    """Load all movie documents into their indexes; each index's content.
+
+    The number of items written is logged.
+    """
+    table, written = index_documents(spark, movie_items(spark, data_dir), new_output_dir(spark, "movie_indexes"))
+    log.info("indexed %d movie document items under %s", written, table.root)
+    current = table.read()
+    if current is None:
+        return spark.createDataFrame([], MOVIE_SCHEMA).select(*INDEX_COLUMNS)
+    return current.select(*INDEX_COLUMNS)
 
 
 def current_movies(spark: SparkSession, data_dir: str, index_name: str = MOVIE_INDEX) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from changeflow.sources import fs
 from changeflow.sources.tables import read_table, table_path
 from changeflow.sources.topics import read_log, single_file_glob
 
@@ -32,9 +31,9 @@ def stream_source_path(data_dir: str, name: str) -> str:
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows written under ``path``, or none when nothing was written there."""
-    if fs.exists(spark, path):
-        return spark.read.parquet(path).select(*schema.fieldNames())
-    return spark.createDataFrame([], schema)
+    from changeflow.sinks.files import read_written
+
+    return read_written(spark, path, schema).select(*schema.fieldNames())
 
 
 __all__ = ["change_log", "read_table", "read_or_empty", "stream_source_path", "CHANGE_TOPIC"]

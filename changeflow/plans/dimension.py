@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.operators import areas
 from changeflow.operators import envelopes as E
@@ -17,7 +18,7 @@ from changeflow.operators.dimension import (
 )
 from changeflow.operators.latest import latest_per_key
 from changeflow.plans import PROVINCE_TABLE, PROVINCE_TOPIC, change_log, stream_source_path
-from changeflow.schemas import AREA_COLUMNS
+from changeflow.schemas import AREA_COLUMNS, AREA_SCHEMA
 from changeflow.session import new_output_dir
 from changeflow.sinks.files import write_json_lines, write_table
 from changeflow.sinks.keyed_table import DELETED, KeyedTable
@@ -29,6 +30,15 @@ from changeflow.streaming.dimension import DimensionLoader
 
 DIMENSION_GROUP = "province-dim-00"
 
+CURRENT_ROW_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("row_id", T.StringType()),
+        T.StructField("image", T.StringType()),
+        T.StructField("source_offset", T.LongType()),
+    ]
+)
+
 
 def area_table(spark: SparkSession, root: str) -> KeyedTable:
     """The area dimension as a keyed table on ``ID``."""
@@ -72,7 +82,7 @@ def load_province_dimension(spark: SparkSession, data_dir: str, trigger: str | N
     query = loader.start(source, trigger)
     if trigger is None:
         query.awaitTermination()
-    return table.read().select(*AREA_COLUMNS)
+    return table.read_or_empty(AREA_SCHEMA)
 
 
 def province_dimension_via_streams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +98,7 @@ def province_dimension_via_streams(spark: SparkSession, data_dir: str) -> DataFr
     table.upsert(stored_rows(read_table(spark, data_dir, "dim_province")))
     loader = DimensionLoader(table, f"{out}/quarantine", f"{out}/ledger", f"{out}/checkpoint", DIMENSION_GROUP)
     loader.start(splitter.read_output_stream(spark, PROVINCE_TOPIC)).awaitTermination()
-    return table.read().select(*AREA_COLUMNS)
+    return table.read_or_empty(AREA_SCHEMA)
 
 
 def _province_changes(spark: SparkSession, data_dir: str, quarantine_dir: str | None) -> DataFrame:
@@ -118,7 +128,7 @@ def changes_to_province_dimension(spark: SparkSession, data_dir: str) -> DataFra
     changes = _province_changes(spark, data_dir, f"{out}/quarantine").drop("op_type")
     table = area_table(spark, f"{out}/dimension")
     table.upsert(stored_rows(read_table(spark, data_dir, "dim_province")).unionByName(changes))
-    return table.read().select(*AREA_COLUMNS)
+    return table.read_or_empty(AREA_SCHEMA)
 
 
 def province_dimension_with_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +140,7 @@ def province_dimension_with_deletes(spark: SparkSession, data_dir: str) -> DataF
     stored = stored_rows(read_table(spark, data_dir, "dim_province")).withColumn(DELETED, F.lit(False))
     table = area_table(spark, f"{out}/dimension")
     table.upsert(stored.unionByName(changes))
-    return table.read().select(*AREA_COLUMNS)
+    return table.read_or_empty(AREA_SCHEMA)
 
 
 # Instants carry their zone, so the cutoff means the same in any session.
@@ -179,7 +189,7 @@ def current_rows_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, out, keys=["row_id"], order=["source_offset", "_partition"], values=["image"], partition_column="topic"
     )
     table.upsert(images)
-    return table.read().select("topic", "row_id", "image", "source_offset")
+    return table.read_or_empty(CURRENT_ROW_SCHEMA)
 
 
 def area_hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.functions.text import highlight
 from changeflow.operators import documents as D
@@ -48,10 +49,8 @@ def index_movie_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     table, written = index_documents(spark, movie_items(spark, data_dir), new_output_dir(spark, "movie_indexes"))
     log.info("indexed %d movie document items under %s", written, table.root)
-    current = table.read()
-    if current is None:
-        return spark.createDataFrame([], MOVIE_SCHEMA).select(*INDEX_COLUMNS)
-    return current.select(*INDEX_COLUMNS)
+    body = T.StructType([MOVIE_SCHEMA[c] for c in INDEX_COLUMNS])
+    return table.read_or_empty(body)
 
 
 def current_movies(spark: SparkSession, data_dir: str, index_name: str = MOVIE_INDEX) -> DataFrame:

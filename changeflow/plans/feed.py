@@ -16,7 +16,7 @@ from changeflow.sinks.topics import write_batch_partition
 from changeflow.sources.tables import table_path
 from changeflow.sources.topics import read_log, read_log_stream
 from changeflow.streaming import run_tag, start_options
-from changeflow.streaming.archive import ARCHIVE_COLUMNS, Archiver
+from changeflow.streaming.archive import Archiver
 
 PARSED_COLUMNS = [
     "partition",
@@ -137,4 +137,4 @@ def archive_topic_records(spark: SparkSession, data_dir: str, trigger: str | Non
     query = archiver.start(read_log_stream(spark, stream_source_path(data_dir, "change_log")), trigger)
     if trigger is None:
         query.awaitTermination()
-    return spark.read.parquet(archiver.output).select(*ARCHIVE_COLUMNS)
+    return archiver.read_output(spark)

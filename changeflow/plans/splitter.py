@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changeflow.functions.json import scalar_text
 from changeflow.operators import envelopes as E
 from changeflow.operators.progress import latest_positions
 from changeflow.plans import CHANGE_TOPIC, PROVINCE_TABLE, change_log, stream_source_path
 from changeflow.session import new_output_dir
+from changeflow.sinks.files import read_written
 from changeflow.sinks.ledger import read_ledger
 from changeflow.sinks.topics import keyed_messages
 from changeflow.sources import fs
@@ -19,6 +21,16 @@ from changeflow.streaming.splitter import ROUTED_COLUMNS, Splitter
 
 SPLITTER_GROUP = "splitter-00"
 
+KEYED_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("topic", T.StringType()),
+    ]
+)
+
 
 def run_split(
     spark: SparkSession,
@@ -90,7 +102,7 @@ def write_keyed_ods_topics(spark: SparkSession, data_dir: str, partitions: int =
     messages = keyed_messages(routed, partitions)
     out = new_output_dir(spark, "keyed_ods_topics")
     messages.write.partitionBy("topic").parquet(out)
-    return spark.read.parquet(out).select("topic", "partition", "offset", "key", "value")
+    return read_written(spark, out, KEYED_SCHEMA).select("topic", "partition", "offset", "key", "value")
 
 
 def order_user_status(spark: SparkSession, data_dir: str) -> DataFrame:

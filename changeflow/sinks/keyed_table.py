@@ -116,6 +116,13 @@ class KeyedTable:
             rows = rows.where(~F.col(DELETED))
         return rows
 
+    def read_or_empty(self, schema: T.StructType) -> DataFrame:
+        """Current rows in ``schema``'s columns; no rows for an empty table."""
+        rows = self.read()
+        if rows is None:
+            return self.spark.createDataFrame([], schema)
+        return rows.select(*schema.fieldNames())
+
     # -- writes -------------------------------------------------------------
     def _parallelism(self) -> int:
         """The session's shuffle partition count, or the cluster's cores when

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.schemas import LEDGER_SCHEMA
+from changeflow.sinks.files import read_written
 from changeflow.sinks.topics import write_batch_partition
 
 LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
@@ -36,4 +37,4 @@ def write_ledger_batch(rows: DataFrame, path: str, run: str, batch_id: int) -> N
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
     """The ledger in its six columns, whether written here or stored elsewhere."""
-    return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in LEDGER_SCHEMA.fields])
+    return read_written(spark, path, LEDGER_SCHEMA).select(*LEDGER_COLUMNS)

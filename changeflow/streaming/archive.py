@@ -7,14 +7,18 @@ two batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from changeflow.schemas import LOG_SCHEMA
+from changeflow.sinks.files import read_written
 from changeflow.sinks.topics import write_batch_partition
 from changeflow.sources.topics import POSITION, dedupe_positions
 from changeflow.streaming import run_tag, start_options
 
 ARCHIVE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp"]
+ARCHIVE_SCHEMA = T.StructType([*LOG_SCHEMA.fields, T.StructField("_batch", T.StringType())])
 
 
 class Archiver:
@@ -26,6 +30,10 @@ class Archiver:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(dedupe_positions(batch.select(*ARCHIVE_COLUMNS), POSITION), self.output, self.run, batch_id, ["topic"])
 
+    def read_output(self, spark: SparkSession) -> DataFrame:
+        """Every archived record."""
+        return read_written(spark, self.output, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
+
     def start(self, source: DataFrame, trigger: str | None = None) -> StreamingQuery:
         return (
             source.writeStream.foreachBatch(self.process_batch)

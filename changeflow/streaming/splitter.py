@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators import envelopes as E
 from changeflow.operators.progress import batch_end_offsets
+from changeflow.sinks.files import read_written
 from changeflow.sinks.ledger import ledger_rows, write_ledger_batch
 from changeflow.sinks.topics import write_batch_partition
 from changeflow.streaming import run_tag, start_options
@@ -35,6 +36,17 @@ FORWARDED_SCHEMA = T.StructType(
 )
 
 
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("raw_value", T.StringType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("_batch", T.StringType()),
+    ]
+)
+
+
 def forwarded_as_log(forwarded: DataFrame) -> DataFrame:
     """Forwarded records in the broker record schema (no key)."""
     return forwarded.select(
@@ -135,7 +147,7 @@ class Splitter:
 
     def read_output(self, spark: SparkSession) -> DataFrame:
         """Everything forwarded so far."""
-        return spark.read.parquet(self.output).select(*ROUTED_COLUMNS)
+        return read_written(spark, self.output, FORWARDED_SCHEMA).select(*ROUTED_COLUMNS)
 
     def read_output_stream(self, spark: SparkSession, topic: str) -> DataFrame:
         """The forwarded records of ``topic`` as a stream of topic records.
@@ -152,4 +164,4 @@ class Splitter:
         return forwarded_as_log(forwarded)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.quarantine).select("partition", "offset", "raw_value", "reason")
+        return read_written(spark, self.quarantine, QUARANTINE_SCHEMA).select("partition", "offset", "raw_value", "reason")

@@ -48,8 +48,10 @@ class KeyedTable:
     ``partition_column``, when given, splits the table into independent
     tables, one per value (for example one per topic); each is stored in its
     own folders and can be read alone. ``num_buckets`` is fixed when the
-    table is first written; by default it is the session's number of
-    shuffle partitions, which is sized to the data.
+    table is first written; by default the first write sizes it at about
+    ``rows_per_bucket`` rows per bucket (at most the session's number of
+    shuffle partitions), so a small dimension stays one file per bucket and
+    a large one spreads its upserts.
     """
 
     def __init__(
@@ -61,6 +63,7 @@ class KeyedTable:
         values: Sequence[str],
         num_buckets: int | None = None,
         partition_column: str | None = None,
+        rows_per_bucket: int = 1_000_000,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
@@ -69,6 +72,7 @@ class KeyedTable:
         self.values = list(values)
         self.num_buckets = num_buckets
         self.partition_column = partition_column
+        self.rows_per_bucket = rows_per_bucket
 
     # -- versions -----------------------------------------------------------
     def version(self) -> int:
@@ -148,13 +152,20 @@ class KeyedTable:
         rest = [c for c in cols if c not in group_keys]
         current_version = self.version()
         manifest = self._manifest(current_version)
-        if manifest is None:
-            num_buckets = self.num_buckets or self._parallelism()
-        else:
-            num_buckets = manifest.select("num_buckets").first()["num_buckets"]
-        batch = self._slot_columns(latest_per_key(changes.select(*cols), group_keys, self.order, rest), num_buckets)
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # The latest row per key of the changes is computed once and kept.
+        latest = latest_per_key(changes.select(*cols), group_keys, self.order, rest).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
         try:
+            if manifest is None:
+                rows = latest.count()
+                if rows == 0:
+                    return current_version
+                wanted = -(-rows // self.rows_per_bucket)
+                num_buckets = self.num_buckets or max(1, min(self._parallelism(), wanted))
+            else:
+                num_buckets = manifest.select("num_buckets").first()["num_buckets"]
+            batch = self._slot_columns(latest, num_buckets)
             touched = batch.select("_p", "_b").distinct()
             merged_input = batch
             if manifest is not None:
@@ -170,13 +181,10 @@ class KeyedTable:
                 )
                 if current is not None:
                     merged_input = batch.unionByName(self._slot_columns(current.select(*cols), num_buckets))
-            elif batch.isEmpty():
-                return current_version
             # Clustering on the slot satisfies the aggregation on slot and key,
             # so the merge costs one shuffle and each task writes whole buckets.
-            tasks = self._parallelism()
             merged = latest_per_key(
-                merged_input.repartition(tasks, "_p", "_b"), ["_p", "_b"] + group_keys, self.order, rest
+                merged_input.repartition("_p", "_b"), ["_p", "_b"] + group_keys, self.order, rest
             )
             new_version = current_version + 1
             (
@@ -200,4 +208,4 @@ class KeyedTable:
             )
             return new_version
         finally:
-            batch.unpersist()
+            latest.unpersist()

@@ -62,3 +62,29 @@ def number_rows(
         .withColumn(out, (F.col("_base") + F.col("_local")).cast("bigint"))
         .drop("_chunk", "_local", "_base")
     )
+
+
+def next_in_order(
+    df: DataFrame, groups: Sequence[str], order: Sequence[str], chunk_column: str, out: str, chunk: int = DEFAULT_CHUNK
+) -> DataFrame:
+    """Add ``out``: the ``order`` values (a struct) of the next row of the same
+    group, null for the last row. ``order`` is unique per group and its first
+    column is ``chunk_column`` (or rises with it).
+
+    Within a chunk the next row comes from ``lead``; the last row of a chunk
+    takes the first row of the group's next chunk from a small per-chunk
+    table, so a hot group is scanned chunk by chunk, never in one task.
+    """
+    key = F.struct(*[F.col(o) for o in order])
+    with_chunk = df.withColumn("_chunk", chunk_of(F.col(chunk_column), chunk)).withColumn("_key", key)
+    keys = [*groups, "_chunk"]
+    local = Window.partitionBy(*keys).orderBy(*order)
+    scanned = with_chunk.withColumn("_local_next", F.lead("_key").over(local))
+    firsts = with_chunk.groupBy(*keys).agg(F.min("_key").alias("_first"))
+    following = Window.partitionBy(*groups).orderBy("_chunk")
+    carried = firsts.withColumn("_following", F.lead("_first").over(following)).drop("_first")
+    return (
+        scanned.join(carried, keys)
+        .withColumn(out, F.coalesce("_local_next", "_following"))
+        .drop("_chunk", "_key", "_local_next", "_following")
+    )

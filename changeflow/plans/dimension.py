@@ -17,6 +17,7 @@ from changeflow.operators.dimension import (
     stored_rows,
 )
 from changeflow.operators.latest import latest_per_key
+from changeflow.operators.ordered import next_in_order
 from changeflow.plans import PROVINCE_TABLE, PROVINCE_TOPIC, change_log, stream_source_path
 from changeflow.schemas import AREA_COLUMNS, AREA_SCHEMA
 from changeflow.session import new_output_dir
@@ -165,6 +166,28 @@ def province_dimension_as_of(spark: SparkSession, data_dir: str, cutoff: str = D
     return latest_per_key(rows, ["ID"], ORDER, AREA_COLUMNS[1:]).select(*AREA_COLUMNS)
 
 
+def province_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every area: the stored row, then each image of
+    ``ods_t_province`` that the dimension job applies, with the source
+    positions between which it was the current row.
+
+    ``valid_from_*`` is the position of the image (-1 for the stored row),
+    ``valid_to_*`` the position of the next version of the same ID, null for
+    the current version.
+    """
+    images = image_changes(classify_images(province_images(spark, data_dir))).dropDuplicates(ORDER + ["ID"])
+    versions = stored_rows(read_table(spark, data_dir, "dim_province")).unionByName(images)
+    ordered = next_in_order(versions, ["ID"], ORDER, "_offset", "_next")
+    return ordered.select(
+        *AREA_COLUMNS,
+        F.col("_offset").alias("valid_from_offset"),
+        F.col("_partition").alias("valid_from_partition"),
+        F.col("_next._offset").alias("valid_to_offset"),
+        F.col("_next._partition").alias("valid_to_partition"),
+        F.col("_next").isNull().alias("is_current"),
+    )
+
+
 def province_dimension_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas that ``ods_t_province`` inserts or changes, with the columns
     that differ from the stored dimension."""

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from changeflow.operators.ordered import number_rows, running_max_before
+from changeflow.operators.ordered import next_in_order, number_rows, running_max_before
 from changeflow.operators.progress import consumer_lag
 
 T0 = dt.datetime(2026, 6, 1)
@@ -75,3 +75,19 @@ def test_consumer_lag_chunks(spark, records, chunk):
         o = offs.get(p, set())
         want[(g, p)] = (max(o) + 1 if o else None, sum(1 for x in o if x >= pos))
     assert got == want
+
+
+@pytest.mark.parametrize("chunk", [1, 4, 1 << 20])
+def test_next_in_order(spark, records, chunk):
+    rows = sorted(set((p, o) for _, p, o, _ in records))
+    df = spark.createDataFrame([(o % 3, o, p) for p, o in rows], "grp int, offset bigint, partition int")
+    got = {(r["grp"], r["offset"], r["partition"]): None if r["nxt"] is None else tuple(r["nxt"]) for r in next_in_order(df, ["grp"], ["offset", "partition"], "offset", "nxt", chunk).collect()}
+    want = {}
+    by_grp = defaultdict(list)
+    for p, o in rows:
+        by_grp[o % 3].append((o, p))
+    for g, items in by_grp.items():
+        items.sort()
+        for i, (o, p) in enumerate(items):
+            want[(g, o, p)] = items[i + 1] if i + 1 < len(items) else None
+    assert got == want

@@ -38,6 +38,7 @@ JOBS = [
     dimension.province_dimension_via_streams,
     dimension.province_dimension_as_of,
     dimension.province_dimension_diff,
+    dimension.province_dimension_history,
     dimension.current_rows_all_tables,
     dimension.area_hierarchy_paths,
     dimension.orphan_area_parents,

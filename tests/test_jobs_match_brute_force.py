@@ -335,6 +335,30 @@ def test_province_dimension_diff(spark, data_dir):
     assert got == want
 
 
+def test_province_dimension_history(spark, data_dir):
+    got = {}
+    for r in rows(dimension.province_dimension_history(spark, data_dir)):
+        got[(r["ID"], r["valid_from_offset"], r["valid_from_partition"])] = (
+            tuple(r[c] for c in B.AREA_COLUMNS),
+            (r["valid_to_offset"], r["valid_to_partition"]),
+            r["is_current"],
+        )
+    versions = defaultdict(dict)
+    for k, row in B.stored_dim(data_dir).items():
+        versions[k][(-1, -1)] = row
+    for r in B.ods_province(data_dir):
+        obj = B.parse_object(r["value"])
+        if obj is not None and B.bind(obj)["ID"] is not None:
+            versions[B.bind(obj)["ID"]][(r["offset"], r["partition"])] = B.bind(obj)
+    want = {}
+    for k, vs in versions.items():
+        order = sorted(vs)
+        for i, o in enumerate(order):
+            nxt = order[i + 1] if i + 1 < len(order) else (None, None)
+            want[(k, o[0], o[1])] = (tuple(vs[o][c] for c in B.AREA_COLUMNS), nxt, i + 1 == len(order))
+    assert got == want
+
+
 def test_current_rows_all_tables(spark, data_dir):
     got = {(r["topic"], r["row_id"]): (r["image"], r["source_offset"]) for r in rows(dimension.current_rows_all_tables(spark, data_dir))}
     best = {}

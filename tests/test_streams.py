@@ -113,3 +113,41 @@ def test_dimension_stream_over_several_batches(spark, data_dir):
     loader_one = DimensionLoader(one, f"{out}/q1", f"{out}/l1", f"{out}/c1", "g")
     loader_one.process_batch(read_log(spark, f"{data_dir}/ods_log.parquet").where("topic = 'ods_t_province'"), 0)
     assert streamed == sorted(tuple(r) for r in one.read().select(*AREA_COLUMNS).collect())
+
+
+def test_failure_between_output_and_ledger_then_restart(spark, data_dir):
+    """A batch that fails after writing its output is run again on restart;
+    its output is replaced, not added to, and the ledger is written."""
+    import shutil
+
+    import pytest
+
+    feed = local_folder(spark, "feed_fail")
+    staging = local_folder(spark, "feed_fail_staging")
+    for p in write_feed_files(spark, data_dir, "change_log", staging, 2):
+        shutil.copy(p, feed)
+
+    class FailingOnce(Splitter):
+        failed = False
+
+        def process_batch(self, batch, batch_id):
+            if batch_id == 1 and not FailingOnce.failed:
+                FailingOnce.failed = True
+                classified = one_per_position(classify_batch(batch, self.selected, self.prefix))
+                from changeflow.sinks.topics import write_batch_partition
+
+                write_batch_partition(routed_rows(classified), self.output, self.run, batch_id, ["topic"])
+                raise RuntimeError("lost before the ledger write")
+            super().process_batch(batch, batch_id)
+
+    out = new_output_dir(spark, "split_fail")
+    args = (f"{out}/topics", f"{out}/quarantine", f"{out}/ledger", f"{out}/checkpoint", "g", E.table_is(["t_province"]))
+    first = FailingOnce(*args)
+    with pytest.raises(Exception):
+        run(first, spark, feed)
+    assert FailingOnce.failed
+    assert read_ledger(spark, first.ledger).select("batch_id").distinct().count() == 1
+    run(FailingOnce(*args), spark, feed)
+    got = sorted(tuple(r) for r in first.read_output(spark).collect())
+    assert got == expected_split(spark, data_dir)
+    assert sorted(r["batch_id"] for r in read_ledger(spark, first.ledger).select("batch_id").distinct().collect()) == [0, 1]

@@ -8,8 +8,7 @@ names refused). Slow but obvious; used on small tables only.
 from __future__ import annotations
 
 import json
-import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -173,18 +172,16 @@ def apply_latest(dim, changes):
     return out
 
 
-def province_dimension(data_dir, with_deletes=False, cutoff=None):
+def province_dimension(data_dir, with_deletes=False):
     changes = []
     for topic, p, o, img, obj in split(data_dir, province_rule):
-        r = None
-        if cutoff is not None:
-            r = obj  # filtered below by timestamp
         row = bind(img)
-        if row["ID"] is None:
+        key = row["ID"]
+        if key is None:
             continue
         if with_deletes and str_field(obj, "type") == "delete":
             row = None
-        changes.append(((o, p), bind(img)["ID"], row))
+        changes.append(((o, p), key, row))
     return apply_latest(stored_dim(data_dir), changes)
 
 
@@ -297,15 +294,7 @@ def latest_positions(data_dir, topic=None, group=None):
     return {k: v[1] for k, v in best.items()}
 
 
-def counter(rows):
-    return Counter(rows)
-
-
 def row_id_text(data):
     if not isinstance(data, dict) or data.get("id") is None:
         return None
     return as_text(data["id"])
-
-
-def dedupe_re(text):
-    return re.sub(r"\s+", " ", text)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 TOP = "top"
@@ -28,22 +28,25 @@ def by_name(dim: DataFrame, names: DataFrame) -> DataFrame:
     return dim.join(names.select("NAME").distinct(), "NAME", "left_semi").select(*dim.columns)
 
 
-def hierarchy_paths(dim: DataFrame, save: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+def hierarchy_paths(dim: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Each area's chain of parents, nearest first, and how it ends.
 
     Walks one level per round: the rows still climbing join the parent
-    lookup on their next code, rows whose chain ends are saved, and the
-    others carry on with the parent's code. Rounds continue until no chain
-    is open, so chains have no length limit; loops end because a parent
-    already reached is never followed twice. ``save(rows, round)`` writes a
-    round's rows and returns them read back, which cuts the lineage.
+    lookup on their next code, rows whose chain ends are kept, and the others
+    carry on with the parent's code. Rounds continue until no chain is open,
+    so chains have no length limit; loops end because a parent already
+    reached is never followed twice. ``save(rows, name)`` writes rows to the
+    shared folder and returns them read back, which cuts the lineage; each
+    round's write also counts the chains left open, so no extra pass over the
+    data decides whether to go on.
 
     Output: ``ID, ancestors, depth, top_code, status``.
     """
-    parents = (
+    parents = save(
         dim.where(F.col("CODE").isNotNull())
         .groupBy(F.col("CODE").alias("_code"))
-        .agg(F.count("*").alias("_n"), F.first("ID").alias("_pid"), F.first("PCODE").alias("_ppcode"))
+        .agg(F.count("*").alias("_n"), F.first("ID").alias("_pid"), F.first("PCODE").alias("_ppcode")),
+        "parents",
     )
     open_rows = dim.select(
         "ID",
@@ -72,8 +75,15 @@ def hierarchy_paths(dim: DataFrame, save: Callable[[DataFrame, int], DataFrame])
             F.col("_pid").alias("parent_id"),
             F.col("_ppcode").alias("parent_pcode"),
         )
-        saved = save(stepped, step)
+        still_open = Observation(f"open_chains_{step}")
+        saved = save(
+            stepped.observe(still_open, F.count(F.when(F.col("status").isNull(), 1)).alias("open")),
+            f"round={step}",
+        )
         finished.append(saved.where(F.col("status").isNotNull()).select("ID", "own_code", "ancestors", "status"))
+        step += 1
+        if not still_open.get["open"]:
+            break
         open_rows = saved.where(F.col("status").isNull()).select(
             "ID",
             "own_code",
@@ -81,9 +91,6 @@ def hierarchy_paths(dim: DataFrame, save: Callable[[DataFrame, int], DataFrame])
             F.concat("ancestors", F.array("parent_code")).alias("ancestors"),
             F.concat("reached", F.array("parent_id")).alias("reached"),
         )
-        step += 1
-        if open_rows.isEmpty():
-            break
     done = finished[0]
     for f in finished[1:]:
         done = done.unionByName(f)

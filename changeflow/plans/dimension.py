@@ -219,8 +219,8 @@ def area_hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's chain of parent codes up to the top, and how it ends."""
     out = new_output_dir(spark, "area_hierarchy_paths")
 
-    def save(rows: DataFrame, step: int) -> DataFrame:
-        return write_table(rows, f"{out}/round={step}")
+    def save(rows: DataFrame, name: str) -> DataFrame:
+        return write_table(rows, f"{out}/{name}")
 
     dim = read_table(spark, data_dir, "dim_province").select("ID", "CODE", "PCODE")
     return areas.hierarchy_paths(dim, save)

@@ -23,6 +23,18 @@ def write_topics(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").partitionBy("topic").parquet(path)
 
 
+def write_kafka(df: DataFrame, bootstrap_servers: str) -> None:
+    """Send records (``topic``, ``value`` and optionally ``key``) to Kafka.
+
+    Each row names its own topic. Sends are awaited by the connector, so a
+    failed send fails the batch; delivery is at least once, which the
+    position-ordered upserts downstream make harmless. Needs the Kafka
+    connector on the classpath.
+    """
+    cols = ["topic", "key", "value"] if "key" in df.columns else ["topic", "value"]
+    df.select(*cols).write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save()
+
+
 def batch_tag(run: str, batch_id: int) -> str:
     """Partition value naming one micro-batch of one stream."""
     return f"{run}-{batch_id:012d}"

@@ -249,3 +249,10 @@ def test_utc_buckets_ignore_the_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert row["d"] == dt.date(2026, 6, 3)
     assert row["m"] == int(dt.datetime(2026, 6, 3, 23, 59, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+
+
+def test_positions_to_kafka_offsets(spark):
+    from changeflow.sources.topics import positions_to_kafka_offsets
+
+    positions = spark.createDataFrame([(0, 12), (3, 7)], "partition_id int, topic_offset bigint")
+    assert json.loads(positions_to_kafka_offsets("shop_binlog", positions)) == {"shop_binlog": {"0": 12, "3": 7}}

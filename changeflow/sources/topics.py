@@ -90,17 +90,20 @@ def record_values(records: DataFrame) -> DataFrame:
     return records.select(F.col("value").cast("string").alias("value"))
 
 
-def positions_to_kafka_offsets(topic: str, positions: DataFrame) -> str:
+def positions_to_kafka_offsets(topic: str, positions: DataFrame, partitions: int | None = None) -> str:
     """Kafka's ``startingOffsets`` JSON for stored positions of one topic.
 
     ``positions`` (partition_id, topic_offset) has one row per partition of
-    the topic, a size fixed by the topic's layout, so it is collected.
-    Partitions without a position start at their earliest offset (-2).
+    the topic, a size fixed by the topic's layout, so it is collected. Kafka
+    wants every partition named: given the topic's partition count, those
+    without a position start at their earliest offset (-2).
     """
     import json
 
     offsets = {str(r["partition_id"]): int(r["topic_offset"]) for r in positions.collect()}
-    return json.dumps({topic: offsets})
+    for p in range(partitions or 0):
+        offsets.setdefault(str(p), -2)
+    return json.dumps({topic: dict(sorted(offsets.items(), key=lambda kv: int(kv[0])))})
 
 
 def topic_records(log: DataFrame, topic: str) -> DataFrame:

@@ -256,3 +256,5 @@ def test_positions_to_kafka_offsets(spark):
 
     positions = spark.createDataFrame([(0, 12), (3, 7)], "partition_id int, topic_offset bigint")
     assert json.loads(positions_to_kafka_offsets("shop_binlog", positions)) == {"shop_binlog": {"0": 12, "3": 7}}
+    every = json.loads(positions_to_kafka_offsets("shop_binlog", positions, partitions=4))
+    assert every == {"shop_binlog": {"0": 12, "1": -2, "2": -2, "3": 7}}

@@ -17,8 +17,9 @@ from changeflow.operators.ordered import running_max_before
 
 
 def usable() -> Column:
-    """Records that parse and name their table with a JSON string."""
-    return F.col("_env").isNotNull() & F.col("table_name").isNotNull()
+    """Accepted records (exactly one JSON object, ``data`` absent, null or an
+    object) that name their table with a JSON string."""
+    return ~E.is_rejected() & F.col("table_name").isNotNull()
 
 
 def outcome_counts(parsed: DataFrame, selected: Column) -> DataFrame:

@@ -138,7 +138,7 @@ def test_top_changed_rows(spark, data_dir):
     counts = Counter()
     for rec in B.change_records(data_dir):
         obj, status = B.envelope(rec)
-        if obj is None or B.str_field(obj, "table") is None:
+        if status is not None or B.str_field(obj, "table") is None:
             continue
         rid = B.row_id_text(obj.get("data"))
         if rid is not None:
@@ -180,8 +180,8 @@ def test_row_image_field_census(spark, data_dir):
     got = {(r["source_table"], r["field_name"]): r["records"] for r in rows(feed.row_image_field_census(spark, data_dir))}
     want = Counter()
     for rec in B.change_records(data_dir):
-        obj, _ = B.envelope(rec)
-        if obj is None or B.str_field(obj, "table") is None or not isinstance(obj.get("data"), dict):
+        obj, status = B.envelope(rec)
+        if status is not None or B.str_field(obj, "table") is None or not isinstance(obj.get("data"), dict):
             continue
         for name in obj["data"]:
             want[(obj["table"], name)] += 1
@@ -201,8 +201,8 @@ def test_approx_distinct_changed_rows(spark, data_dir):
     got = {(r["source_table"], r["day"]): r["approx_rows"] for r in rows(feed.approx_distinct_changed_rows(spark, data_dir))}
     exact = defaultdict(set)
     for rec in B.change_records(data_dir):
-        obj, _ = B.envelope(rec)
-        if obj is None or B.str_field(obj, "table") is None:
+        obj, status = B.envelope(rec)
+        if status is not None or B.str_field(obj, "table") is None:
             continue
         rid = B.row_id_text(obj.get("data"))
         if rid is not None:
@@ -216,8 +216,8 @@ def test_delivery_delay_percentiles(spark, data_dir):
     got = {r["source_table"]: r for r in rows(feed.delivery_delay_percentiles(spark, data_dir))}
     delays = defaultdict(list)
     for rec in B.change_records(data_dir):
-        obj, _ = B.envelope(rec)
-        if obj is None or B.str_field(obj, "table") is None or B.int_field(obj, "ts") is None:
+        obj, status = B.envelope(rec)
+        if status is not None or B.str_field(obj, "table") is None or B.int_field(obj, "ts") is None:
             continue
         delays[obj["table"]].append(rec["timestamp"].timestamp() - obj["ts"])
     assert got.keys() == delays.keys()
@@ -241,8 +241,8 @@ def test_change_counts_per_minute(spark, data_dir):
     got = {(r["source_table"], r["window_start"]): r["changes"] for r in rows(feed.change_counts_per_minute(spark, data_dir))}
     want = Counter()
     for rec in B.change_records(data_dir):
-        obj, _ = B.envelope(rec)
-        if obj is None or B.str_field(obj, "table") is None:
+        obj, status = B.envelope(rec)
+        if status is not None or B.str_field(obj, "table") is None:
             continue
         ts = rec["timestamp"].astimezone(dt.timezone.utc).replace(second=0, microsecond=0, tzinfo=None)
         want[(obj["table"], ts)] += 1

@@ -8,12 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC timestamps and adaptive execution, which
 # coalesces small shuffle partitions, splits skewed join partitions and picks
-# broadcast joins from measured sizes.
+# broadcast joins from measured sizes. Micro-batches are persisted once and
+# written several times; letting adaptive execution coalesce persisted plans
+# keeps a small batch from being written as one file per shuffle partition.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 

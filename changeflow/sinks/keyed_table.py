@@ -164,7 +164,9 @@ class KeyedTable:
                 wanted = -(-rows // self.rows_per_bucket)
                 num_buckets = self.num_buckets or max(1, min(self._parallelism(), wanted))
             else:
-                num_buckets = manifest.select("num_buckets").first()["num_buckets"]
+                # One row per bucket and partition value: small, read once.
+                manifest_rows = manifest.collect()
+                num_buckets = manifest_rows[0]["num_buckets"]
             batch = self._slot_columns(latest, num_buckets)
             touched = batch.select("_p", "_b").distinct()
             merged_input = batch
@@ -175,7 +177,7 @@ class KeyedTable:
                 current = self._read_slots(
                     [
                         (r["_p"], r["_b"], r["data_version"])
-                        for r in manifest.collect()
+                        for r in manifest_rows
                         if (r["_p"], r["_b"]) in touched_slots
                     ]
                 )

@@ -16,6 +16,7 @@ from changeflow.plans.sql import statements
 TABLES = ["change_log", "ods_log", "dim_province", "offset_ledger", "movie_docs", "user_status"]
 
 JOBS = {
+    "archive_topic_records": feed.archive_topic_records,
     "feed_offset_ranges": feed.feed_offset_ranges,
     "late_records": feed.late_records,
     "duplicate_deliveries": feed.duplicate_deliveries,

@@ -38,15 +38,18 @@ def parse_change_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     Records that are not exactly one JSON object, or whose data is not an
     object, go to the quarantine instead.
     """
-    parsed = E.parse_envelopes(change_log(spark, data_dir))
+    # The output carries whole row images, so copies are dropped on the raw
+    # records: the same shuffle then spreads the parsing over the cluster.
+    records = change_log(spark, data_dir).dropDuplicates(["partition", "offset"])
+    parsed = E.parse_envelopes(records)
     rows = parsed.where(~E.is_rejected()).select("partition", "offset", "timestamp", *E.envelope_columns())
-    rows = rows.dropDuplicates(["partition", "offset"])
     return write_table(rows, new_output_dir(spark, "parsed_changes")).select(*PARSED_COLUMNS)
 
 
 def quarantine_bad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records that cannot be parsed or carry a non-object row image."""
-    rows = E.quarantine(E.parse_envelopes(change_log(spark, data_dir))).dropDuplicates(["partition", "offset"])
+    records = change_log(spark, data_dir).dropDuplicates(["partition", "offset"])
+    rows = E.quarantine(E.parse_envelopes(records))
     return write_table(rows, new_output_dir(spark, "quarantined_changes"))
 
 

@@ -20,8 +20,13 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def as_string(column: pa.Array) -> pa.Array:
-    """A text column as 64-bit-offset strings with nulls turned into empty texts."""
-    return pc.fill_null(column.cast(pa.large_string()), "")
+    """A text column as 64-bit-offset strings with nulls turned into empty texts.
+
+    The texts are copied to an array of their own: some Arrow functions misread
+    the offsets of a slice after a cast.
+    """
+    texts = pc.fill_null(column.cast(pa.large_string()), "")
+    return pa.concat_arrays([texts, texts.slice(0, 0)])
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -33,6 +33,9 @@ from changeflow.llm.text import as_string, distinct_runs, hash_strings, mix, spl
 #: has a bound, so that it can be broadcast; it affects speed, never results.
 COMMON_DOCUMENTS = 50
 COMMON_SHINGLES = 500_000
+CROWDED_GROUPS = 20
+#: Turns of comparing the members of a list with two of them, before pairs are formed.
+STAR_ROUNDS = 3
 #: Pairs to verify are broadcast to the scan of the texts up to this many
 #: rows, and joined by shuffle beyond.
 BROADCAST_ROWS = 500_000
@@ -62,7 +65,17 @@ def _common_shingles(documents: DataFrame, width: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(held[edge[again]].view(np.int64)), pa.array(count[again])], names=["shingle", "n"])
 
     counted = documents.select("text").mapInArrow(run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counted.where(F.col("n") >= COMMON_DOCUMENTS).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES)
+    return _top(counted, COMMON_DOCUMENTS)
+
+
+def _crowded_shingles(signatures: DataFrame) -> np.ndarray:
+    """Shingles in the prefixes of many groups after all, spread too thinly for any slice to notice."""
+    counted = signatures.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+    return _top(counted, CROWDED_GROUPS)
+
+
+def _top(counted: DataFrame, least: int) -> np.ndarray:
+    top = counted.where(F.col("n") >= least).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES)
     return np.sort(top.select("shingle").toArrow().column(0).to_numpy().astype(np.int64).view(np.uint64))
 
 
@@ -109,6 +122,20 @@ def _may_link(common: str, a: str, b: str, percent: int) -> str:
     return f"({100 + percent}) * ({common} + {rest}) >= {percent} * ({a} + {b})"
 
 
+def _stars(lists: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs of a few members of each list, others and more of them every turn, with the members not yet connected to them."""
+    member = lambda k: F.struct(F.xxhash64("node", F.lit(turn), F.lit(k)).alias("h"), "node", "size", "component")
+    chosen = {f"c{k}{side}": pick(member(k)) for k in range(1 + 3 * turn) for side, pick in (("x", F.min), ("y", F.max))}
+    ends = lists.groupBy("key").agg(*[c.alias(name) for name, c in chosen.items()])
+    centres = F.array_distinct(F.transform(F.array(*chosen), lambda c: F.struct(c["node"].alias("node"), c["size"].alias("size"), c["component"].alias("component"))))
+    return (
+        lists.join(ends.select("key", centres.alias("centres")), "key").select("node", "size", "weight", "component", F.explode("centres").alias("centre"))
+        .where("component <> centre.component").where(_similar_sizes("size", "centre.size", percent))
+        .groupBy(F.col("centre.node").alias("a"), F.col("node").alias("b"), F.col("centre.size").alias("m"), F.col("size").alias("n"))
+        .agg(F.sum("weight").alias("common")).where(_may_link("common", "m", "n", percent)).select("a", "b")
+    )
+
+
 def _verified(pairs: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose texts reach the similarity.
 
@@ -159,7 +186,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     table gives no rows. Shingles are compared by 64-bit hashes.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    signatures = store(_signatures(documents, width, percent, _common_shingles(documents, width)), "prefix_join")
+    common = _common_shingles(documents, width)
+    first = store(_signatures(documents, width, percent, common), "prefix_join")
+    signatures = store(_signatures(documents, width, percent, np.union1d(common, _crowded_shingles(first))), "prefix_join")
     sets = store(
         signatures.where("n_shingles > 0").groupBy("set_key", "n_shingles", "group_key").agg(F.min("doc_id").alias("node")), "prefix_join"
     )
@@ -174,19 +203,15 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     )
     lists = store(across.unionByName(within), "prefix_join")
 
-    ends = lists.groupBy("key").agg(*[f(F.struct(F.xxhash64("node").alias("h"), "node", "size")).alias(n) for f, n in ((F.min, "x"), (F.max, "y"))])
-    stars = (
-        lists.join(ends, "key").select("node", "size", "weight", F.explode(F.array("x", "y")).alias("centre"))
-        .where("node <> centre.node").where(_similar_sizes("size", "centre.size", percent))
-        .groupBy(F.col("centre.node").alias("a"), F.col("node").alias("b"), F.col("centre.size").alias("m"), F.col("size").alias("n"))
-        .agg(F.sum("weight").alias("common")).where(_may_link("common", "m", "n", percent)).select("a", "b")
-    )
-    links = store(_verified(stars, documents, width, percent), "prefix_join")
+    open_lists, links = lists.withColumn("component", F.col("node")), None
+    for turn in range(STAR_ROUNDS):
+        found = _verified(_stars(open_lists, turn, percent), documents, width, percent)
+        links = store(found if links is None else links.unionByName(found), "prefix_join")
+        labelled = open_lists.drop("component").join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
+        open_lists = store(labelled.join(split, "key"), "prefix_join")
 
-    labelled = lists.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
-    rest = store(labelled.join(split, "key"), "prefix_join")
-    left, right = (rest.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("group_key", "node", "size", "weight", "component")]) for side in "ab")
+    left, right = (open_lists.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("group_key", "node", "size", "weight", "component")]) for side in "ab")
     pairs = (
         left.join(right, "key")
         .where("a_node < b_node and a_component <> b_component and not coalesce(a_group_key = b_group_key, false)")

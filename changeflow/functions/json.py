@@ -9,6 +9,8 @@ depth, which is the rule for accepting a message.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,13 +18,40 @@ from pyspark.sql import functions as F
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
 
+# Stands for the end of a text, and before numbers kept as text. No message can
+# hold it, since it is drawn anew in every process.
+_MARK = f"#{uuid4().hex}#"
+# A JSON string, or a number of 38 characters or more.
+_STRING_OR_LONG_NUMBER = (
+    r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+    r"|-?(?=[0-9.eE+-]{38})(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9A-Za-z.+-])"
+)
+
+
+def _long_numbers_as_text(text: Column) -> Column:
+    """Quote numbers with more digits than a variant keeps, marked as such."""
+    quoted = F.transform(
+        F.regexp_extract_all(text, F.lit(_STRING_OR_LONG_NUMBER), F.lit(0)),
+        lambda p: F.when(p.startswith('"'), p).otherwise(F.concat(F.lit(f'"{_MARK}'), p, F.lit('"'))),
+    )
+    between = F.split(text, _STRING_OR_LONG_NUMBER)
+    joined = F.array_join(F.zip_with(between, F.concat(quoted, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    return F.when(text.rlike("[0-9][0-9.]{36}"), joined).otherwise(text)
+
+
+def _as_json(value: Column) -> Column:
+    """JSON text of a value, with long numbers as they came."""
+    text = F.to_json(value)
+    return F.when(text.contains(_MARK), F.regexp_replace(text, f'"{_MARK}([^"]*)"', "$1")).otherwise(text)
+
+
 def _wrapped(text: Column) -> Column:
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), _long_numbers_as_text(text), F.lit(f',"{_MARK}"]')))
 
 
 def _object_of_wrapped(wrapped: Column, text: Column) -> Column:
     one_value = (
-        F.try_variant_get(wrapped, "$[1]", "variant").isNotNull()
+        F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == _MARK, F.lit(False))
         & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
     )
     return F.when(one_value & text.rlike(_OBJECT_START), F.try_variant_get(wrapped, "$[0]", "variant"))
@@ -34,8 +63,9 @@ def parse_object(text: Column) -> Column:
     Null, empty or blank text, truncated JSON, non-objects (``[1]``, ``null``,
     ``5``), a second value after the first, and objects repeating a field name
     at any depth all give null. Spark's parser stops after the first value, so
-    the text is parsed as the first item of ``[text,0]``: the array has exactly
-    two items only when nothing but blanks follows the first value.
+    the text is parsed as the first item of an array whose second item is a
+    mark that no text can hold: it comes back as the second and last item only
+    when nothing but blanks follows the first value.
 
     The expression refers to the parse three times; to parse once per row
     use ``with_parsed_object``.
@@ -67,7 +97,8 @@ def is_json_null(value: Column) -> Column:
 
 def string_value(value: Column) -> Column:
     """The text of a JSON string; null for absent, null or non-string values."""
-    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    text = F.try_variant_get(value, "$", "string")
+    return F.when((F.schema_of_variant(value) == "STRING") & ~text.startswith(_MARK), text)
 
 
 def integral_value(value: Column) -> Column:
@@ -82,7 +113,7 @@ def object_map(value: Column) -> Column:
 
 def json_text(value: Column) -> Column:
     """JSON text of a value; null when absent or JSON null."""
-    return F.when(~is_json_null(value), F.to_json(value))
+    return F.when(~is_json_null(value), _as_json(value))
 
 
 def scalar_text(value: Column) -> Column:
@@ -90,7 +121,7 @@ def scalar_text(value: Column) -> Column:
     values as JSON text; null when absent or JSON null."""
     return F.when(
         ~is_json_null(value),
-        F.coalesce(F.try_variant_get(value, "$", "string"), F.to_json(value)),
+        F.coalesce(F.replace(F.try_variant_get(value, "$", "string"), F.lit(_MARK), F.lit("")), _as_json(value)),
     )
 
 
@@ -100,4 +131,4 @@ def without_null_fields(fields: Column) -> Column:
     Nested values, nested nulls included, are kept as they are, and numbers
     keep every digit.
     """
-    return F.to_json(F.map_filter(fields, lambda k, v: ~is_json_null(v)))
+    return _as_json(F.map_filter(fields, lambda k, v: ~is_json_null(v)))

@@ -23,11 +23,6 @@ def orphan_parents(dim: DataFrame) -> DataFrame:
     return dim.where(F.col("PCODE").isNotNull()).join(codes, "PCODE", "left_anti").select("ID", "PCODE")
 
 
-def by_name(dim: DataFrame, names: DataFrame) -> DataFrame:
-    """Rows whose ``NAME`` equals one of ``names`` (column ``NAME``) exactly."""
-    return dim.join(names.select("NAME").distinct(), "NAME", "left_semi").select(*dim.columns)
-
-
 def hierarchy_paths(dim: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Each area's chain of parents, nearest first, and how it ends.
 

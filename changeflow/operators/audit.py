@@ -17,9 +17,9 @@ from changeflow.operators.ordered import running_max_before
 
 
 def usable() -> Column:
-    """Accepted records (exactly one JSON object, ``data`` absent, null or an
-    object) that name their table with a JSON string."""
-    return ~E.is_rejected() & F.col("table_name").isNotNull()
+    """Records that parse (exactly one JSON object, whatever its ``data``) and
+    name their table with a JSON string."""
+    return F.col("_env").isNotNull() & F.col("table_name").isNotNull()
 
 
 def outcome_counts(parsed: DataFrame, selected: Column) -> DataFrame:
@@ -33,15 +33,19 @@ def outcome_counts(parsed: DataFrame, selected: Column) -> DataFrame:
     return per_record.groupBy("source_table", "outcome").agg(F.count("*").alias("records"))
 
 
-def minute_counts(parsed: DataFrame) -> DataFrame:
-    """Changes per source table and minute of broker time (UTC)."""
-    per_record = parsed.where(usable()).select(
+def minute_positions(parsed: DataFrame) -> DataFrame:
+    """Position, source table and minute of broker time (UTC) of each change."""
+    return parsed.where(usable()).select(
         "partition",
         "offset",
         F.col("table_name").alias("source_table"),
         utc_minute(F.col("timestamp")).alias("window_start"),
     ).dropDuplicates(["partition", "offset"])
-    return per_record.groupBy("source_table", "window_start").agg(F.count("*").alias("changes"))
+
+
+def minute_counts(positions: DataFrame) -> DataFrame:
+    """Changes per source table and minute; a position counts once, however many batches held it."""
+    return positions.dropDuplicates(["partition", "offset"]).groupBy("source_table", "window_start").agg(F.count("*").alias("changes"))
 
 
 def with_row_id(parsed: DataFrame) -> DataFrame:
@@ -71,17 +75,17 @@ def top_changed_rows(parsed: DataFrame, k: int = 20) -> DataFrame:
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Records whose (partition, key, value) appeared at a lower offset.
 
-    The first offset per message is an aggregate that combines map-side;
-    joining it back is a join on the message, where a message delivered
-    very many times is a skewed key that adaptive execution splits.
+    Messages are compared by a SHA-256 digest of key and value, so shuffles
+    carry digests and positions only. The first offset per message is an
+    aggregate that combines map-side; a message delivered very many times is a
+    skewed key of the join back, which adaptive execution splits.
     """
-    msgs = records.where(F.col("value").isNotNull()).select("partition", "key", "value", "offset")
-    first = msgs.groupBy("partition", "key", "value").agg(F.min("offset").alias("first_offset")).select(
-        F.col("partition").alias("_p"), F.col("key").alias("_k"), F.col("value").alias("_v"), "first_offset"
-    )
-    cond = (F.col("partition") == F.col("_p")) & F.col("key").eqNullSafe(F.col("_k")) & (F.col("value") == F.col("_v"))
+    # The key's length keeps key and value apart; -1 stands for a null key.
+    message = F.concat(F.coalesce(F.length("key"), F.lit(-1)).cast("string"), F.lit(":"), F.coalesce("key", F.lit("")), F.col("value"))
+    msgs = records.where(F.col("value").isNotNull()).select("partition", F.sha2(message.cast("binary"), 256).alias("digest"), "offset")
+    first = msgs.groupBy("partition", "digest").agg(F.min("offset").alias("first_offset"))
     return (
-        msgs.join(first, cond)
+        msgs.join(first, ["partition", "digest"])
         .where(F.col("offset") > F.col("first_offset"))
         .select("partition", "offset", "first_offset")
         .dropDuplicates(["partition", "offset"])

@@ -49,11 +49,6 @@ def image_fields(value: Column) -> Column:
     return object_map(parse_object(value))
 
 
-def map_columns(df: DataFrame, mapping: Sequence[tuple[str, str]]) -> DataFrame:
-    """Rename record fields to target columns, in the given order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping])
-
-
 def rows_to_json(df: DataFrame, key: str | None = None) -> DataFrame:
     """Each row as a JSON object keyed by column name; null columns are left out.
 

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.json import object_map, with_parsed_object
 from changeflow.operators.binding import bind_area
-from changeflow.sources.topics import spread_over_cores
 from changeflow.schemas import AREA_COLUMNS
 
 MALFORMED = "malformed"
@@ -29,7 +28,7 @@ def classify_images(records: DataFrame) -> DataFrame:
 
     Each image is parsed once (see ``with_parsed_object``).
     """
-    parsed = with_parsed_object(spread_over_cores(records), "value", "_obj")
+    parsed = with_parsed_object(records, "value", "_obj")
     bound = parsed.select(
         *[F.col(f"`{c}`") for c in records.columns], object_map(F.col("_obj")).alias("_fields")
     ).select("*", *bind_area(F.col("_fields")))
@@ -51,19 +50,6 @@ def stored_rows(dim: DataFrame) -> DataFrame:
     )
 
 
-def bound_changes(changes: DataFrame, fields: Column) -> DataFrame:
-    """Forwarded row changes bound to area columns, ordered by source position.
-
-    ``fields`` is the forwarded image (top-level nulls already dropped).
-    """
-    return changes.select(
-        *bind_area(fields),
-        F.col("offset").alias("_offset"),
-        F.col("partition").alias("_partition"),
-        F.col("op_type"),
-    )
-
-
 def diff_columns(before: Column, after: Column) -> Column:
     """Names of the area columns whose values differ, nulls equal, in order."""
     flags = [F.when(~before[c].eqNullSafe(after[c]), F.lit(c)) for c in AREA_COLUMNS]

@@ -15,7 +15,6 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.sources.topics import spread_over_cores
 from changeflow.functions.json import (
     field,
     integral_value,
@@ -68,7 +67,7 @@ def parse_envelopes(records: DataFrame) -> DataFrame:
 
     Each record is parsed once (see ``with_parsed_object``).
     """
-    out = with_parsed_object(spread_over_cores(records), "value", "_env")
+    out = with_parsed_object(records, "value", "_env")
     data = field(F.col("_env"), "data")
     data_map = object_map(data)
     status = (
@@ -174,20 +173,6 @@ def forwarded_value() -> Column:
     return without_null_fields(F.col("_data_map"))
 
 
-def route(changes: DataFrame, prefix: str = ODS_PREFIX) -> DataFrame:
-    """Address each change to ``<prefix><table>`` with its bare row image.
-
-    ``value`` is the row image without its top-level null fields; nested
-    values are unchanged and numbers keep every digit.
-    """
-    return changes.select(
-        F.concat(F.lit(prefix), F.col("table_name")).alias("topic"),
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
-        forwarded_value().alias("value"),
-    )
-
-
 def row_id(image: Column) -> Column:
     """The ``id`` field of a row-image object as text: a JSON string
     unchanged, a number as its decimal digits; null when absent or null."""

@@ -15,6 +15,8 @@ from changeflow.sources.tables import read_table, table_path
 from changeflow.sources.topics import read_log, single_file_glob
 
 CHANGE_TOPIC = "shop_binlog"
+#: Files a stream reads per micro-batch, so that a backlog is worked off in bounded steps.
+MAX_FILES_PER_BATCH = 64
 PROVINCE_TABLE = "t_province"
 PROVINCE_TOPIC = "ods_t_province"
 

@@ -18,7 +18,7 @@ from changeflow.operators.dimension import (
 )
 from changeflow.operators.latest import latest_per_key
 from changeflow.operators.ordered import next_in_order
-from changeflow.plans import PROVINCE_TABLE, PROVINCE_TOPIC, change_log, stream_source_path
+from changeflow.plans import MAX_FILES_PER_BATCH, PROVINCE_TABLE, PROVINCE_TOPIC, change_log, stream_source_path
 from changeflow.schemas import AREA_COLUMNS, AREA_SCHEMA
 from changeflow.session import new_output_dir
 from changeflow.sinks.files import write_json_lines, write_table
@@ -26,7 +26,7 @@ from changeflow.sinks.keyed_table import DELETED, KeyedTable
 from changeflow.sources.keyed import query_table
 from changeflow.sources.tables import read_table, table_path
 from changeflow.functions.json import with_parsed_object
-from changeflow.sources.topics import read_log, read_log_stream, spread_over_cores
+from changeflow.sources.topics import read_log, read_log_stream
 from changeflow.streaming.dimension import DimensionLoader
 
 DIMENSION_GROUP = "province-dim-00"
@@ -72,14 +72,17 @@ def quarantine_bad_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(rows, new_output_dir(spark, "quarantined_images"))
 
 
-def load_province_dimension(spark: SparkSession, data_dir: str, trigger: str | None = None) -> DataFrame:
-    """Stream ``ods_t_province`` into the stored area dimension."""
-    out = new_output_dir(spark, "load_province_dimension")
+def load_province_dimension(spark: SparkSession, data_dir: str, trigger: str | None = None, location: str | None = None) -> DataFrame:
+    """Stream ``ods_t_province`` into the stored area dimension.
+
+    Started again on the same ``location``, the stream carries on.
+    """
+    out = location or new_output_dir(spark, "load_province_dimension")
     table = area_table(spark, f"{out}/dimension")
     if table.version() == 0:
         table.upsert(stored_rows(read_table(spark, data_dir, "dim_province")))
     loader = DimensionLoader(table, f"{out}/quarantine", f"{out}/ledger", f"{out}/checkpoint", DIMENSION_GROUP)
-    source = read_log_stream(spark, stream_source_path(data_dir, "ods_log"), PROVINCE_TOPIC)
+    source = read_log_stream(spark, stream_source_path(data_dir, "ods_log"), PROVINCE_TOPIC, MAX_FILES_PER_BATCH)
     query = loader.start(source, trigger)
     if trigger is None:
         query.awaitTermination()
@@ -102,22 +105,26 @@ def province_dimension_via_streams(spark: SparkSession, data_dir: str) -> DataFr
     return table.read_or_empty(AREA_SCHEMA)
 
 
-def _province_changes(spark: SparkSession, data_dir: str, quarantine_dir: str | None) -> DataFrame:
+def _province_changes(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """Forwarded ``t_province`` changes bound to area columns, ordered by
     source position, keeping the change type. Rejected records and images
-    without an ID go to ``quarantine_dir`` when given."""
+    without an ID go to ``out/quarantine``.
+
+    The topic is parsed once: the few columns that either side needs are
+    written to ``out/changes``, and both are read from there."""
     parsed = E.parse_envelopes(change_log(spark, data_dir))
-    changes = E.select_changes(parsed, E.table_is([PROVINCE_TABLE])).select(
-        "partition", "offset", "op_type", *bind_area(E.forwarded_fields()), E.forwarded_value().alias("_image")
+    selected = E.has_fields() & E.table_is([PROVINCE_TABLE])
+    bound = parsed.where(E.is_rejected() | selected).select(
+        "partition", "offset", "op_type", "status", "value", E.forwarded_value().alias("_image"), *bind_area(E.forwarded_fields())
     )
-    if quarantine_dir is not None:
-        rejected = E.quarantine(parsed)
-        null_key = changes.where(F.col("ID").isNull()).select(
-            "partition", "offset", F.col("_image").alias("raw_value"), F.lit("null_key").alias("reason")
-        )
-        rows = rejected.unionByName(null_key).dropDuplicates(["partition", "offset"])
-        rows.write.parquet(quarantine_dir)
-    return changes.where(F.col("ID").isNotNull()).select(
+    reason = F.coalesce("status", F.when(F.col("ID").isNull(), F.lit("null_key")))
+    raw = F.when(F.col("status").isNotNull(), F.col("value")).when(F.col("ID").isNull(), F.col("_image"))
+    changes = write_table(
+        bound.select("partition", "offset", "op_type", *AREA_COLUMNS, raw.alias("raw_value"), reason.alias("reason")), f"{out}/changes"
+    )
+    rejected = changes.where(F.col("reason").isNotNull()).select("partition", "offset", "raw_value", "reason")
+    rejected.dropDuplicates(["partition", "offset"]).write.parquet(f"{out}/quarantine")
+    return changes.where(F.col("reason").isNull()).select(
         *AREA_COLUMNS, F.col("offset").alias("_offset"), F.col("partition").alias("_partition"), "op_type"
     )
 
@@ -126,7 +133,7 @@ def changes_to_province_dimension(spark: SparkSession, data_dir: str) -> DataFra
     """Backfill: apply the change topic's area changes to the stored dimension
     through the splitter's and the dimension job's rules, in one batch."""
     out = new_output_dir(spark, "changes_to_province_dimension")
-    changes = _province_changes(spark, data_dir, f"{out}/quarantine").drop("op_type")
+    changes = _province_changes(spark, data_dir, out).drop("op_type")
     table = area_table(spark, f"{out}/dimension")
     table.upsert(stored_rows(read_table(spark, data_dir, "dim_province")).unionByName(changes))
     return table.read_or_empty(AREA_SCHEMA)
@@ -136,7 +143,7 @@ def province_dimension_with_deletes(spark: SparkSession, data_dir: str) -> DataF
     """As the backfill, but a latest change of type ``delete`` removes the
     row; deleted keys stay as tombstones so older replays cannot revive them."""
     out = new_output_dir(spark, "province_dimension_with_deletes")
-    changes = _province_changes(spark, data_dir, f"{out}/quarantine")
+    changes = _province_changes(spark, data_dir, out)
     changes = changes.withColumn(DELETED, F.coalesce(F.col("op_type") == "delete", F.lit(False))).drop("op_type")
     stored = stored_rows(read_table(spark, data_dir, "dim_province")).withColumn(DELETED, F.lit(False))
     table = area_table(spark, f"{out}/dimension")
@@ -199,7 +206,7 @@ def current_rows_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current image of every source row of every ``ods_`` topic, kept
     as one keyed table per topic."""
     records = read_log(spark, table_path(data_dir, "ods_log"))
-    obj = with_parsed_object(spread_over_cores(records), "value", "_obj")
+    obj = with_parsed_object(records, "value", "_obj")
     images = obj.select(
         "topic",
         E.row_id(F.col("_obj")).alias("row_id"),
@@ -232,16 +239,12 @@ def orphan_area_parents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_areas_by_name(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
-    """Whole rows of the areas named exactly ``name``.
-
-    Without a name, looks up the names that more than one area carries.
-    """
+    """Whole rows of the areas named exactly ``name``; by default, the first name in code-point order."""
     dim = read_table(spark, data_dir, "dim_province")
-    if name is not None:
-        sql = "SELECT ID, NAME, CODE, PCODE, FIELD_KEY, DISTRICT_ID FROM dim_province WHERE NAME = :name"
-        return query_table(spark, dim, "dim_province", sql, {"name": name})
-    shared = dim.where(F.col("NAME").isNotNull()).groupBy("NAME").count().where(F.col("count") > 1)
-    return areas.by_name(dim, shared).select(*AREA_COLUMNS)
+    if name is None:
+        name = dim.agg(F.min("NAME")).first()[0]
+    sql = "SELECT ID, NAME, CODE, PCODE, FIELD_KEY, DISTRICT_ID FROM dim_province WHERE NAME = :name"
+    return query_table(spark, dim, "dim_province", sql, {"name": name})
 
 
 def export_dimension_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from changeflow.operators import audit
 from changeflow.operators import envelopes as E
 from changeflow.operators.progress import offset_ranges
-from changeflow.plans import CHANGE_TOPIC, PROVINCE_TABLE, change_log, read_or_empty, stream_source_path
+from changeflow.plans import CHANGE_TOPIC, MAX_FILES_PER_BATCH, PROVINCE_TABLE, change_log, read_or_empty, stream_source_path
 from changeflow.session import new_output_dir
 from changeflow.sinks.files import write_table
 from changeflow.sinks.topics import write_batch_partition
@@ -33,23 +33,22 @@ PARSED_COLUMNS = [
 
 
 def parse_change_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Envelope fields of every accepted change record, written as a table.
+    """Envelope fields of every change record that parses, written as a table.
 
-    Records that are not exactly one JSON object, or whose data is not an
-    object, go to the quarantine instead.
+    Records that are not exactly one JSON object go to the quarantine instead;
+    those whose data is not an object are in both.
     """
     # The output carries whole row images, so copies are dropped on the raw
     # records: the same shuffle then spreads the parsing over the cluster.
     records = change_log(spark, data_dir).dropDuplicates(["partition", "offset"])
     parsed = E.parse_envelopes(records)
-    rows = parsed.where(~E.is_rejected()).select("partition", "offset", "timestamp", *E.envelope_columns())
+    rows = parsed.where(F.col("_env").isNotNull()).select("partition", "offset", "timestamp", *E.envelope_columns())
     return write_table(rows, new_output_dir(spark, "parsed_changes")).select(*PARSED_COLUMNS)
 
 
 def quarantine_bad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change records that cannot be parsed or carry a non-object row image."""
-    records = change_log(spark, data_dir).dropDuplicates(["partition", "offset"])
-    rows = E.quarantine(E.parse_envelopes(records))
+    rows = E.quarantine(E.parse_envelopes(change_log(spark, data_dir))).dropDuplicates(["partition", "offset"])
     return write_table(rows, new_output_dir(spark, "quarantined_changes"))
 
 
@@ -98,29 +97,31 @@ def delivery_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.delay_percentiles(E.parse_envelopes(change_log(spark, data_dir)))
 
 
-_COUNTS_SCHEMA = T.StructType(
+_POSITIONS_SCHEMA = T.StructType(
     [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
         T.StructField("source_table", T.StringType()),
         T.StructField("window_start", T.TimestampType()),
-        T.StructField("changes", T.LongType()),
     ]
 )
 
 
-def change_counts_per_minute(spark: SparkSession, data_dir: str, trigger: str | None = None) -> DataFrame:
+def change_counts_per_minute(spark: SparkSession, data_dir: str, trigger: str | None = None, location: str | None = None) -> DataFrame:
     """Changes per source table and minute, kept current by a stream.
 
-    Each micro-batch writes its own counts (a retry replaces them); the view
-    sums them, so a late record counts in its own minute whenever it comes.
+    Each micro-batch writes the positions it counts (a retry replaces them);
+    the view counts each position once, in its own minute whenever it comes.
+    A stream started again on the same ``location`` carries on.
     """
-    out = new_output_dir(spark, "change_counts_per_minute")
-    checkpoint, counts = f"{out}/checkpoint", f"{out}/batch_counts"
+    out = location or new_output_dir(spark, "change_counts_per_minute")
+    checkpoint, counted = f"{out}/checkpoint", f"{out}/positions"
     run = run_tag(checkpoint)
 
     def process_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(audit.minute_counts(E.parse_envelopes(batch)), counts, run, batch_id)
+        write_batch_partition(audit.minute_positions(E.parse_envelopes(batch)), counted, run, batch_id)
 
-    source = read_log_stream(spark, stream_source_path(data_dir, "change_log"), CHANGE_TOPIC)
+    source = read_log_stream(spark, stream_source_path(data_dir, "change_log"), CHANGE_TOPIC, MAX_FILES_PER_BATCH)
     query = (
         source.writeStream.foreachBatch(process_batch)
         .option("checkpointLocation", checkpoint)
@@ -129,15 +130,16 @@ def change_counts_per_minute(spark: SparkSession, data_dir: str, trigger: str |
     )
     if trigger is None:
         query.awaitTermination()
-    per_batch = read_or_empty(spark, counts, _COUNTS_SCHEMA)
-    return per_batch.groupBy("source_table", "window_start").agg(F.sum("changes").alias("changes"))
+    return audit.minute_counts(read_or_empty(spark, counted, _POSITIONS_SCHEMA))
 
 
-def archive_topic_records(spark: SparkSession, data_dir: str, trigger: str | None = None) -> DataFrame:
+def archive_topic_records(
+    spark: SparkSession, data_dir: str, trigger: str | None = None, location: str | None = None
+) -> DataFrame:
     """Land every change log record once, partitioned by topic, as a stream."""
-    out = new_output_dir(spark, "archive_topic_records")
+    out = location or new_output_dir(spark, "archive_topic_records")
     archiver = Archiver(f"{out}/records", f"{out}/checkpoint")
-    query = archiver.start(read_log_stream(spark, stream_source_path(data_dir, "change_log")), trigger)
+    query = archiver.start(read_log_stream(spark, stream_source_path(data_dir, "change_log"), max_files_per_trigger=MAX_FILES_PER_BATCH), trigger)
     if trigger is None:
         query.awaitTermination()
     return archiver.read_output(spark)

@@ -9,12 +9,11 @@ from pyspark.sql import types as T
 from changeflow.functions.json import scalar_text
 from changeflow.operators import envelopes as E
 from changeflow.operators.progress import latest_positions
-from changeflow.plans import CHANGE_TOPIC, PROVINCE_TABLE, change_log, stream_source_path
+from changeflow.plans import CHANGE_TOPIC, MAX_FILES_PER_BATCH, PROVINCE_TABLE, change_log, stream_source_path
 from changeflow.session import new_output_dir
 from changeflow.sinks.files import read_written
 from changeflow.sinks.ledger import read_ledger
 from changeflow.sinks.topics import keyed_messages
-from changeflow.sources import fs
 from changeflow.sources.tables import read_table, table_path
 from changeflow.sources.topics import from_positions, read_log_stream
 from changeflow.streaming.splitter import ROUTED_COLUMNS, Splitter
@@ -40,13 +39,16 @@ def run_split(
     group_id: str = SPLITTER_GROUP,
     positions: DataFrame | None = None,
     trigger: str | None = None,
+    location: str | None = None,
 ) -> Splitter:
     """Run a splitter stream over the change topic of ``data_dir``.
 
-    With ``positions`` (partition_id, topic_offset), a stream without a
-    checkpoint starts from them; a restarted stream follows its checkpoint.
+    With ``positions`` (partition_id, topic_offset), records below them are
+    never forwarded. Started again on the same ``location``, the stream carries
+    on from its checkpoint; the checkpoint remembers files, not offsets, so the
+    positions still apply.
     """
-    out = new_output_dir(spark, job)
+    out = location or new_output_dir(spark, job)
     splitter = Splitter(
         output=f"{out}/topics",
         quarantine=f"{out}/quarantine",
@@ -55,8 +57,8 @@ def run_split(
         group_id=group_id,
         selected=selected,
     )
-    source = read_log_stream(spark, stream_source_path(data_dir, "change_log"), CHANGE_TOPIC)
-    if positions is not None and not fs.exists(spark, f"{splitter.checkpoint}/offsets"):
+    source = read_log_stream(spark, stream_source_path(data_dir, "change_log"), CHANGE_TOPIC, MAX_FILES_PER_BATCH)
+    if positions is not None:
         source = from_positions(source, positions)
     query = splitter.start(source, trigger)
     if trigger is None:
@@ -77,13 +79,16 @@ def split_changes_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_split_from_ledger(
-    spark: SparkSession, data_dir: str, group_id: str = SPLITTER_GROUP
+    spark: SparkSession, data_dir: str, group_id: str = SPLITTER_GROUP, location: str | None = None
 ) -> DataFrame:
-    """Restart the province splitter from a group's saved positions."""
+    """Restart the province splitter from a group's saved positions.
+
+    A run that stopped halfway is carried on by naming its ``location`` again.
+    """
     ledger = read_ledger(spark, table_path(data_dir, "offset_ledger"))
     positions = latest_positions(ledger, CHANGE_TOPIC, group_id)
     splitter = run_split(
-        spark, data_dir, "resume_split_from_ledger", E.table_is([PROVINCE_TABLE]), group_id, positions
+        spark, data_dir, "resume_split_from_ledger", E.table_is([PROVINCE_TABLE]), group_id, positions, location=location
     )
     return splitter.read_output(spark)
 

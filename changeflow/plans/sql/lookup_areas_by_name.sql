@@ -1,4 +1,3 @@
--- Whole rows of the areas whose name more than one area carries.
+-- Whole rows of the areas that carry the first name in code-point order.
 SELECT ID, NAME, CODE, PCODE, FIELD_KEY, DISTRICT_ID FROM dim_province
-WHERE NAME IN (SELECT NAME FROM dim_province WHERE NAME IS NOT NULL
-               GROUP BY NAME HAVING COUNT(*) > 1)
+WHERE NAME = (SELECT MIN(NAME) FROM dim_province)

@@ -14,7 +14,9 @@ batch leaves the table unchanged. Deleted keys stay as tombstones
 Layout under ``root``::
 
     data/v=<version>/_p=<partition>/_b=<bucket>/*.parquet
-    manifest/v=<version>/*.parquet      (_p, _b, data_version, num_buckets)
+    manifest/v=<version>/*.parquet      (_p, _b, data_version, num_buckets, rows)
+
+``_p`` is the partition value in hexadecimal, so any value makes a valid path.
 
 Assumes one writer at a time.
 """
@@ -38,6 +40,7 @@ _MANIFEST_SCHEMA = T.StructType(
         T.StructField("_b", T.IntegerType()),
         T.StructField("data_version", T.LongType()),
         T.StructField("num_buckets", T.IntegerType()),
+        T.StructField("rows", T.LongType()),
     ]
 )
 
@@ -47,11 +50,11 @@ class KeyedTable:
 
     ``partition_column``, when given, splits the table into independent
     tables, one per value (for example one per topic); each is stored in its
-    own folders and can be read alone. ``num_buckets`` is fixed when the
-    table is first written; by default the first write sizes it at about
-    ``rows_per_bucket`` rows per bucket (at most the session's number of
-    shuffle partitions), so a small dimension stays one file per bucket and
-    a large one spreads its upserts.
+    own folders and can be read alone. A bucket holds about
+    ``rows_per_bucket`` rows: every upsert first asks how many buckets the
+    table will need, and doubles them as often as it takes, so the rewriting
+    that growth costs stays in proportion to the rows added. ``num_buckets``
+    fixes their number instead.
     """
 
     def __init__(
@@ -73,6 +76,7 @@ class KeyedTable:
         self.num_buckets = num_buckets
         self.partition_column = partition_column
         self.rows_per_bucket = rows_per_bucket
+        self._own_versions: list[int] = []
 
     # -- versions -----------------------------------------------------------
     def version(self) -> int:
@@ -128,14 +132,17 @@ class KeyedTable:
         return rows.select(*schema.fieldNames())
 
     # -- writes -------------------------------------------------------------
-    def _parallelism(self) -> int:
-        """The session's shuffle partition count, or the cluster's cores when
-        that setting is not a number."""
-        setting = self.spark.conf.get("spark.sql.shuffle.partitions")
-        return int(setting) if setting.isdigit() else self.spark.sparkContext.defaultParallelism
+    def _buckets_for(self, stored: dict[str, int], incoming: dict[str, int], current: int) -> int:
+        """Buckets per partition value once the incoming rows are in."""
+        largest = max(stored.get(p, 0) + incoming.get(p, 0) for p in {*stored, *incoming})
+        buckets = max(1, current)
+        while not self.num_buckets and buckets * self.rows_per_bucket < largest:
+            buckets *= 2
+        return self.num_buckets or buckets
 
     def _slot_columns(self, df: DataFrame, num_buckets: int) -> DataFrame:
-        part = F.col(self.partition_column).cast("string") if self.partition_column else F.lit("all")
+        name = self.partition_column
+        part = F.coalesce(F.hex(F.col(name).cast("string")), F.lit("null")) if name else F.lit("all")
         bucket = F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(num_buckets)).cast("int")
         return df.withColumn("_p", part).withColumn("_b", bucket)
 
@@ -157,32 +164,25 @@ class KeyedTable:
             StorageLevel.MEMORY_AND_DISK
         )
         try:
-            if manifest is None:
-                rows = latest.count()
-                if rows == 0:
-                    return current_version
-                wanted = -(-rows // self.rows_per_bucket)
-                num_buckets = self.num_buckets or max(1, min(self._parallelism(), wanted))
-            else:
-                # One row per bucket and partition value: small, read once.
-                manifest_rows = manifest.collect()
-                num_buckets = manifest_rows[0]["num_buckets"]
+            # The manifest has one row per bucket and partition value: small, read once.
+            slots = [] if manifest is None else manifest.collect()
+            counted = self._slot_columns(latest, 1).groupBy("_p").count().collect()
+            if not counted:
+                return current_version
+            stored: dict[str, int] = {}
+            for r in slots:
+                stored[r["_p"]] = stored.get(r["_p"], 0) + r["rows"]
+            before = slots[0]["num_buckets"] if slots else 0
+            num_buckets = self._buckets_for(stored, {r["_p"]: r["count"] for r in counted}, before)
             batch = self._slot_columns(latest, num_buckets)
-            touched = batch.select("_p", "_b").distinct()
+            if num_buckets == before:
+                touched = {(r["_p"], r["_b"]) for r in batch.select("_p", "_b").distinct().collect()}
+            else:  # every row moves to its new bucket
+                touched = {(r["_p"], r["_b"]) for r in slots}
+            current = self._read_slots([(r["_p"], r["_b"], r["data_version"]) for r in slots if (r["_p"], r["_b"]) in touched])
             merged_input = batch
-            if manifest is not None:
-                touched_slots = {(r["_p"], r["_b"]) for r in touched.collect()}
-                if not touched_slots:
-                    return current_version
-                current = self._read_slots(
-                    [
-                        (r["_p"], r["_b"], r["data_version"])
-                        for r in manifest_rows
-                        if (r["_p"], r["_b"]) in touched_slots
-                    ]
-                )
-                if current is not None:
-                    merged_input = batch.unionByName(self._slot_columns(current.select(*cols), num_buckets))
+            if current is not None:
+                merged_input = batch.unionByName(self._slot_columns(current.select(*cols), num_buckets))
             # Clustering on the slot satisfies the aggregation on slot and key,
             # so the merge costs one shuffle and each task writes whole buckets.
             merged = latest_per_key(
@@ -195,19 +195,38 @@ class KeyedTable:
                 .partitionBy("_p", "_b")
                 .parquet(f"{self.root}/data/v={new_version}")
             )
-            written = touched.select(
+            data = self.spark.read.schema("_p string, _b int").parquet(f"{self.root}/data/v={new_version}")
+            written = data.groupBy("_p", "_b").agg(F.count("*").alias("rows")).select(
                 "_p",
                 "_b",
                 F.lit(new_version).cast("bigint").alias("data_version"),
                 F.lit(num_buckets).cast("int").alias("num_buckets"),
+                "rows",
             )
-            kept = None if manifest is None else manifest.join(touched, ["_p", "_b"], "left_anti")
+            kept = None if num_buckets != before else manifest.join(written, ["_p", "_b"], "left_anti")
             new_manifest = written if kept is None else kept.unionByName(written)
             (
                 new_manifest.coalesce(1)
                 .write.mode("overwrite")
                 .parquet(f"{self.root}/manifest/v={new_version}")
             )
+            self._own_versions.append(new_version)
             return new_version
         finally:
             latest.unpersist()
+
+    def remove_old_versions(self, keep: int = 3) -> list[int]:
+        """Delete what only versions before the newest ``keep`` need; returns the versions left.
+
+        Only versions that this object wrote are deleted. Readers of an older
+        version must be done with it.
+        """
+        newest = self.version()
+        needed = set(range(newest - keep + 1, newest + 1))
+        data = {r["data_version"] for v in needed if v > 0 for r in self._manifest(v).select("data_version").distinct().collect()}
+        for version in [v for v in self._own_versions if v not in needed]:
+            fs.delete(self.spark, f"{self.root}/manifest/v={version}")
+            if version not in data:
+                fs.delete(self.spark, f"{self.root}/data/v={version}")
+                self._own_versions.remove(version)
+        return sorted(int(n[2:]) for n in fs.child_names(self.spark, f"{self.root}/manifest") if n.startswith("v="))

@@ -7,7 +7,6 @@ from changeflow.sources.topics import (
     read_log,
     read_log_stream,
     single_file_glob,
-    topic_records,
 )
 
 __all__ = [
@@ -15,7 +14,6 @@ __all__ = [
     "table_path",
     "read_log",
     "read_log_stream",
-    "topic_records",
     "dedupe_positions",
     "from_positions",
     "single_file_glob",

@@ -27,3 +27,9 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove ``path``, which the caller must have written itself, with all below it."""
+    fs, hpath = _fs_and_path(spark, path)
+    fs.delete(hpath, True)

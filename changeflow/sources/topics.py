@@ -17,9 +17,17 @@ from changeflow.schemas import LOG_SCHEMA
 POSITION = ["topic", "partition", "offset"]
 
 
-def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """Batch read of a topic log in the broker record schema."""
-    return spark.read.schema(LOG_SCHEMA).parquet(path)
+def read_log(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Batch read of a topic log in the broker record schema.
+
+    A log written as a few large row groups is scanned by as few tasks;
+    ``partitions`` deals its records out to that many. The default is the
+    session's ``spark.changeflow.logPartitions``, if set: a log of many files
+    needs no dealing out.
+    """
+    records = spark.read.schema(LOG_SCHEMA).parquet(path)
+    partitions = partitions or int(spark.conf.get("spark.changeflow.logPartitions", "0"))
+    return records.repartition(partitions) if partitions else records
 
 
 def single_file_glob(path: str) -> str:
@@ -70,26 +78,6 @@ def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str, s
     )
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread rows over all cores when a scan yields fewer tasks than cores.
-
-    Parsing JSON is CPU-bound, and a log written as few large row groups
-    scans as few tasks. A large log scans as many more splits than cores, and
-    then this returns ``df`` unchanged; streaming DataFrames are left alone.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
-def record_values(records: DataFrame) -> DataFrame:
-    """The message text of each record."""
-    return records.select(F.col("value").cast("string").alias("value"))
-
-
 def positions_to_kafka_offsets(topic: str, positions: DataFrame, partitions: int | None = None) -> str:
     """Kafka's ``startingOffsets`` JSON for stored positions of one topic.
 
@@ -106,11 +94,6 @@ def positions_to_kafka_offsets(topic: str, positions: DataFrame, partitions: int
     return json.dumps({topic: dict(sorted(offsets.items(), key=lambda kv: int(kv[0])))})
 
 
-def topic_records(log: DataFrame, topic: str) -> DataFrame:
-    """The records of one topic; the filter reaches the Parquet scan."""
-    return log.where(F.col("topic") == topic)
-
-
 def dedupe_positions(records: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per position. Rows repeating a position are copies of one record.
 

@@ -1,8 +1,8 @@
 """Archive a topic log: land raw records partitioned by topic, each once.
 
-Nothing is parsed or trimmed. Records repeating a position within a batch
-are copies and are written once; a broker never hands out one position in
-two batches.
+Nothing is parsed or trimmed. Records repeating a position are copies: those
+within a batch are written once, those of different batches are dropped when
+the archive is read.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ class Archiver:
 
     def read_output(self, spark: SparkSession) -> DataFrame:
         """Every archived record."""
-        return read_written(spark, self.output, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS)
+        return dedupe_positions(read_written(spark, self.output, ARCHIVE_SCHEMA).select(*ARCHIVE_COLUMNS), POSITION)
 
     def start(self, source: DataFrame, trigger: str | None = None) -> StreamingQuery:
         return (

@@ -146,8 +146,9 @@ class Splitter:
         )
 
     def read_output(self, spark: SparkSession) -> DataFrame:
-        """Everything forwarded so far."""
-        return read_written(spark, self.output, FORWARDED_SCHEMA).select(*ROUTED_COLUMNS)
+        """Everything forwarded so far, each source position once."""
+        forwarded = read_written(spark, self.output, FORWARDED_SCHEMA).select(*ROUTED_COLUMNS)
+        return forwarded.dropDuplicates(["source_partition", "source_offset"])
 
     def read_output_stream(self, spark: SparkSession, topic: str) -> DataFrame:
         """The forwarded records of ``topic`` as a stream of topic records.
@@ -164,4 +165,5 @@ class Splitter:
         return forwarded_as_log(forwarded)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        return read_written(spark, self.quarantine, QUARANTINE_SCHEMA).select("partition", "offset", "raw_value", "reason")
+        rejected = read_written(spark, self.quarantine, QUARANTINE_SCHEMA).select("partition", "offset", "raw_value", "reason")
+        return rejected.dropDuplicates(["partition", "offset"])

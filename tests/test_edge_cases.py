@@ -232,9 +232,9 @@ def test_documents_from_json(spark):
 
     body = StructType([f for f in MOVIE_SCHEMA.fields if f.name in ("id", "name", "score", "actors")])
     # A made-up movie document.
-    text = '{"id":300,"name":"天龙八部","score":9.0,"actors":[{"id":66,"name":"李若彤"}]}'
+    text = '{"id":12,"name":"海边书店","score":7.5,"actors":[{"id":42,"name":"林小雨"}]}'
     row = documents_from_json(spark.createDataFrame([("2", text)], "doc_id string, body string"), "body", body).first()
-    assert (row["doc_id"], row["id"], row["name"], row["actors"][0]["name"]) == ("2", 300, "天龙八部", "李若彤")
+    assert (row["doc_id"], row["id"], row["name"], row["actors"][0]["name"]) == ("2", 12, "海边书店", "林小雨")
 
 
 def test_utc_buckets_ignore_the_session_time_zone(spark):

@@ -47,7 +47,7 @@ def test_parse_change_envelopes(spark, data_dir):
     want = {}
     for rec in B.change_records(data_dir):
         obj, status = B.envelope(rec)
-        if status is None:
+        if status != "malformed":
             want[(rec["partition"], rec["offset"])] = (rec, obj)
     assert got.keys() == want.keys()
     for k, (rec, obj) in want.items():
@@ -217,7 +217,7 @@ def test_delivery_delay_percentiles(spark, data_dir):
     delays = defaultdict(list)
     for rec in B.change_records(data_dir):
         obj, status = B.envelope(rec)
-        if status is not None or B.str_field(obj, "table") is None or B.int_field(obj, "ts") is None:
+        if status == "malformed" or B.str_field(obj, "table") is None or B.int_field(obj, "ts") is None:
             continue
         delays[obj["table"]].append(rec["timestamp"].timestamp() - obj["ts"])
     assert got.keys() == delays.keys()
@@ -242,7 +242,7 @@ def test_change_counts_per_minute(spark, data_dir):
     want = Counter()
     for rec in B.change_records(data_dir):
         obj, status = B.envelope(rec)
-        if status is not None or B.str_field(obj, "table") is None:
+        if status == "malformed" or B.str_field(obj, "table") is None:
             continue
         ts = rec["timestamp"].astimezone(dt.timezone.utc).replace(second=0, microsecond=0, tzinfo=None)
         want[(obj["table"], ts)] += 1

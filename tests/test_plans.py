@@ -47,13 +47,13 @@ def test_search_on_the_two_movie_example(spark):
     # Two made-up movie documents: a Latin title and a Han title.
     docs = spark.createDataFrame(
         [
-            ("1", 200, "operation meigong river", 8.0, [(3, "zhang han yu")]),
-            ("2", 300, "天龙八部", 9.0, [(66, "李若彤")]),
+            ("1", 11, "the lighthouse keeper", 6.5, [(41, "Ada Brook")]),
+            ("2", 12, "海边书店", 7.5, [(42, "林小雨")]),
         ],
         "doc_id string, id bigint, name string, score float, actors array<struct<id:int,name:string>>",
     )
-    hits = D.search(docs, "天龙", "李若彤").collect()
-    assert [(r["doc_id"], r["highlight"]) for r in hits] == [("2", "<em>天</em><em>龙</em>八部")]
+    hits = D.search(docs, "书店", "林小雨").collect()
+    assert [(r["doc_id"], r["highlight"]) for r in hits] == [("2", "海边<em>书</em><em>店</em>")]
     red = spark.createDataFrame([("a", "Red, bored RED-red")], "doc_id string, name string")
     from changeflow.functions.text import highlight
 

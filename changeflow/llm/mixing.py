@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.llm.storage import store
+
 BLOCK_WORDS = 128
 SHARD_SLOTS = 1024
 MAX_REPEATS = 2
@@ -110,6 +112,7 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
         .withColumn("count", F.floor("expected") + F.when(F.round("parts") >= 1, drawn).otherwise(0))
         .withColumn("stop", F.sum("count").over(Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)))
         .where("count > 0")
+        .repartition("source", "shard")  # a few rows stand for all slots: spread them before they unfold
     )
     slots = counts.withColumn("slot", F.explode(F.expr("sequence(stop - count, stop - 1)"))).where(F.col("slot") < MAX_REPEATS * F.col("blocks"))
     turn = F.floor(F.col("slot") / F.col("blocks"))
@@ -124,7 +127,8 @@ def _pieces(placed: DataFrame, slots: DataFrame, block_words: int) -> DataFrame:
     pieces = placed.withColumn("block", F.explode_outer(blocks))
     first = F.greatest(F.col("start"), F.col("block") * block_words)
     words = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words) - first
-    joined = pieces.join(uses, F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
+    # Planned from the few rows that the slots unfold from, the join would broadcast them.
+    joined = pieces.join(uses.hint("merge"), F.col("source").eqNullSafe(F.col("s")) & (F.col("block") == F.col("b")), "left")
     return joined.withColumns({"first": first - F.col("start"), "words": words, "uses": F.coalesce("uses", F.lit(0))})
 
 
@@ -138,7 +142,7 @@ def mix_documents(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), sh
     its size. A null source is a source of its own; null and blank texts have
     size 0 and nothing is taken of them. The same input gives the same mix.
     """
-    sized = documents.select(F.col("doc_id"), "source", word_count("text").alias("size"))
+    sized = store(documents.select("doc_id", "source", word_count("text").alias("size")), "mixing")
     targets = source_targets(sized, weights, share)
     pieces = _pieces(_place(sized), draw_slots(targets, block_words, seed=seed), block_words)
     taken = pieces.groupBy("doc_id", "source", "bucket", "place", "size").agg(F.coalesce(F.sum(F.col("words") * F.col("uses")), F.lit(0)).cast("long").alias("taken"))
@@ -154,7 +158,7 @@ def mixed_texts(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     appear. White space after a word stays with it. Rows are matched by
     ``doc_id``, which must be unique.
     """
-    sized = documents.select("doc_id", "source", word_count("text").alias("size"))
+    sized = store(documents.select("doc_id", "source", word_count("text").alias("size")), "mixing")
     slots = draw_slots(source_targets(sized, weights, share), block_words, seed=seed)
     used = _pieces(_place(sized), slots, block_words).where("uses > 0")
     runs = used.groupBy("doc_id").agg(F.collect_list(F.struct("first", "words", "uses")).alias("_runs"), F.max("uses").alias("_most"), F.min("uses").alias("_least"), F.sum("words").alias("_words"), F.max("size").alias("_size"))

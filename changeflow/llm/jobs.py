@@ -32,7 +32,7 @@ def token_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word, line and tokenizer measures of every document, and whether the quality rules keep it."""
     documents = read_table(spark, data_dir, "documents")
     measured = store(token_quality.measure_texts(documents, tokenizer_file(SUBWORD_MODEL), keep=("lang",)), "token_quality")
-    return token_quality.judge(measured, group="lang").drop("lang")
+    return token_quality.judge(measured, group="lang").drop("lang", "text_key")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changeflow.llm.text import as_string, mix, split_lines, split_words, sums, text_slices
+from changeflow.llm.text import Words, as_string, hash_strings, mix, split_lines, split_words, sums, text_slices, windows
 
 
 @dataclass(frozen=True)
@@ -62,10 +62,12 @@ BANDS = {
     "other": Band(0.2, 9.0, 1.00, 3.0),
 }
 SYMBOLS = "#*$%&|<>"
+#: The least width that counts as the interquartile range of characters per token.
+MIN_SPREAD = 0.04
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "n_tokens long, chars_per_token double, byte_share double, token_entropy double, script string"
+    "n_tokens long, chars_per_token double, byte_share double, token_entropy double, script string, text_key long"
 )
 
 
@@ -124,6 +126,15 @@ def _repeated_words(ids: np.ndarray, bounds: np.ndarray, documents: np.ndarray)
     return sums(covered.astype(np.int64), bounds)
 
 
+def _text_keys(words: Words) -> np.ndarray:
+    """The smallest hash of five words in a row, per document: equal for copies, and for most copies with a few changes."""
+    runs, bounds = windows(hash_strings(words.vocabulary)[words.ids], words.bounds, 5)
+    keys, some = np.zeros(len(bounds) - 1, np.uint64), np.diff(bounds) > 0
+    if some.any():
+        keys[some] = np.minimum.reduceat(runs, bounds[:-1][some])
+    return keys.view(np.int64)
+
+
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:
     lines = split_lines(texts)
     filled = pc.not_equal(pc.ascii_trim_whitespace(lines.vocabulary), "").to_numpy(zero_copy_only=False)
@@ -169,7 +180,7 @@ def _measure(texts: pa.Array, model_file: str) -> list[np.ndarray | pa.Array]:
     return [
         words.counts, chars, symbols, _duplicate_lines(texts), _repeated_words(words.ids, words.bounds, words.documents),
         n_tokens, chars / some, n_bytes / some, _entropy(flat[at], n_tokens, len(is_byte)),
-        pa.array(np.array([*SCRIPTS, "other"])[script].tolist(), pa.string()),
+        pa.array(np.array([*SCRIPTS, "other"])[script].tolist(), pa.string()), _text_keys(words),
     ]
 
 
@@ -198,22 +209,26 @@ def measure_texts(documents: DataFrame, model_file: str, id_column: str = "doc_i
 
 
 def corpus_bands(measured: DataFrame, group: str, reach: float = 4.0) -> DataFrame:
-    """Lower and upper limits of ``chars_per_token`` for each value of ``group``, from all its documents.
+    """Lower and upper limits of ``chars_per_token`` for each value of ``group``, from its distinct texts.
 
     The limits lie ``reach`` interquartile ranges outside the quartiles of the
-    documents that pass the base rules: junk that is a minority of its
-    language falls outside, whatever the language's own fertility is. One row
-    per group value; quartiles are merged map-side.
+    texts that pass the base rules: junk that is a minority of its language
+    falls outside, whatever the language's own fertility is. Texts with one
+    ``text_key`` count once, so copies do not narrow the limits, and a range
+    below ``MIN_SPREAD`` counts as that. One row per group value.
     """
+    spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(MIN_SPREAD))
     quartiles = F.percentile_approx("chars_per_token", [0.25, 0.75], 10_000)
     return (
         measured.where(~base_failed() & F.col(group).isNotNull())
-        .groupBy(F.col(group).alias("_group"))
+        .groupBy(F.col(group).alias("_group"), "text_key")
+        .agg(F.min("chars_per_token").alias("chars_per_token"))
+        .groupBy("_group")
         .agg(quartiles.alias("q"))
         .select(
             "_group",
-            (F.col("q")[0] - reach * (F.col("q")[1] - F.col("q")[0])).alias("_low"),
-            (F.col("q")[1] + reach * (F.col("q")[1] - F.col("q")[0])).alias("_high"),
+            (F.col("q")[0] - reach * spread).alias("_low"),
+            (F.col("q")[1] + reach * spread).alias("_high"),
         )
     )
 

@@ -57,17 +57,35 @@ def test_measures_match_plain_counts(spark, tokenizers):
         assert r.n_tokens == len(tokens) and r.token_entropy == pytest.approx(entropy, abs=1e-9)
 
 
+MEASURED = "doc_id long, lang string, n_words long, n_repeat_words long, chars_per_token double, byte_share double, token_entropy double, script string, n_tokens long, text_key long"
+
+
 def test_quality_bands(spark):
-    schema = "doc_id long, lang string, n_words long, n_repeat_words long, chars_per_token double, byte_share double, token_entropy double, script string"
     usual = [(i, "en", 100, 0, 4.0 + i % 10 / 50, 0.0, 7.0, "latin") for i in range(100)]
     odd = [(100, "en", 100, 0, 2.5, 0.0, 7.0, "latin"), (101, "en", 100, 0, 4.1, 0.5, 7.0, "latin"), (102, "en", 49, 0, 4.1, 0.0, 7.0, "latin"),
            (103, "en", 100, 51, 4.1, 0.0, 7.0, "latin"), (104, None, 100, 0, 2.5, 0.0, 7.0, "latin")]
-    judged = {r.doc_id: r for r in token_quality.judge(spark.createDataFrame(usual + odd, schema), group="lang").collect()}
+    rows = [(*r, 130, r[0]) for r in usual + odd]
+    judged = {r.doc_id: r for r in token_quality.judge(spark.createDataFrame(rows, MEASURED), group="lang").collect()}
     assert len(judged) == 105 and all(judged[i].kept for i in [*range(100), 104])
     assert [judged[i].rejected_by for i in (100, 101, 102, 103)] == ["chars_per_token low", "byte_share high", None, None]
     assert [judged[i].base_failed for i in (100, 101, 102, 103)] == [False, False, True, True]
 
 
+def test_copies_do_not_narrow_the_quality_bands(spark, tokenizers):
+    texts = [(i, "en", 100, 0, 4.0 + i % 10 / 50, 0.0, 7.0, "latin", 130, i) for i in range(100)]
+    copies = [(i, "en", 100, 0, 4.0, 0.0, 7.0, "latin", 130, 0) for i in range(100, 400)]
+    alike = [(i, "de", 100, 0, 4.0 + (i == 400) / 50, 0.0, 7.0, "latin", 130, i) for i in range(400, 500)]
+    assert all(r.kept for r in token_quality.judge(spark.createDataFrame(texts + copies + alike, MEASURED), group="lang").collect())
+
+    rng = random.Random(4)
+    words = [f"w{i}" for i in range(500)]
+    bodies = [" ".join(rng.choices(words, k=200)) for _ in range(20)]
+    rows = token_quality.measure_texts(documents(spark, bodies + bodies + [f"{b} end" for b in bodies]), f"{tokenizers}/piece_bpe_32k.model").collect()
+    keys = {r.doc_id: r.text_key for r in rows}
+    assert len({keys[i] for i in range(20)}) == 20 and all(keys[i] == keys[i + 20] for i in range(20))
+    assert sum(keys[i] == keys[i + 40] for i in range(20)) >= 18
+
+
 def test_automaton_encodes_and_decodes_as_the_library(spark, tokenizers):
     from tokenizers import Tokenizer
 

@@ -9,8 +9,9 @@ over) leaves those bands. The measures are
 - ``byte_share``: share of tokens that stand for a single raw byte;
 - ``token_entropy``: Shannon entropy of the text's tokens, in bits.
 
-Fixed bands hold per script; limits of characters per token are also taken
-from the corpus itself, per language.
+Fixed bands hold per script; narrower limits of all three are taken from the
+corpus itself, per language and length of text: the longer a text, the higher
+its entropy and the closer its measures lie to those of its language.
 """
 
 from __future__ import annotations
@@ -62,8 +63,10 @@ BANDS = {
     "other": Band(0.2, 9.0, 1.00, 3.0),
 }
 SYMBOLS = "#*$%&|<>"
-#: The least width that counts as the interquartile range of characters per token.
-MIN_SPREAD = 0.04
+#: How far outside the quartiles of its language a measure may lie: so many interquartile ranges, and the least width that counts as one.
+REACH = {"chars_per_token": (3.0, 0.04), "byte_share": (2.0, 0.05), "token_entropy": (1.5, 0.1)}
+#: Distinct texts of one language and length that limits of their own need; fewer are held to those of the whole language.
+MIN_TEXTS = 50
 
 MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -208,29 +211,40 @@ def measure_texts(documents: DataFrame, model_file: str, id_column: str = "doc_i
     return narrow.mapInArrow(run, schema)
 
 
-def corpus_bands(measured: DataFrame, group: str, reach: float = 4.0) -> DataFrame:
-    """Lower and upper limits of ``chars_per_token`` for each value of ``group``, from its distinct texts.
+def _length_class():
+    """Texts from one power of two tokens to the next are of one length."""
+    return F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int")
 
-    The limits lie ``reach`` interquartile ranges outside the quartiles of the
-    texts that pass the base rules: junk that is a minority of its language
+
+def corpus_bands(measured: DataFrame, group: str) -> DataFrame:
+    """Limits of the token measures for each value of ``group``, by length of text, from its distinct texts.
+
+    The limits lie outside the quartiles of the texts that pass the base
+    rules, as far as ``REACH`` says: junk that is a minority of its language
     falls outside, whatever the language's own fertility is. Texts with one
-    ``text_key`` count once, so copies do not narrow the limits, and a range
-    below ``MIN_SPREAD`` counts as that. One row per group value.
+    ``text_key`` count once, so copies do not narrow the limits. One row per
+    group value, with a map from length class to limits; class -1 holds for
+    every length.
     """
-    spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(MIN_SPREAD))
-    quartiles = F.percentile_approx("chars_per_token", [0.25, 0.75], 10_000)
-    return (
+    texts = (
         measured.where(~base_failed() & F.col(group).isNotNull())
         .groupBy(F.col(group).alias("_group"), "text_key")
-        .agg(F.min("chars_per_token").alias("chars_per_token"))
-        .groupBy("_group")
-        .agg(quartiles.alias("q"))
-        .select(
-            "_group",
-            (F.col("q")[0] - reach * spread).alias("_low"),
-            (F.col("q")[1] + reach * spread).alias("_high"),
-        )
+        .agg(*(F.min(x).alias(x) for x in ("n_tokens", *REACH)))
+        .withColumn("_length", F.explode(F.array(F.lit(-1), _length_class())))
     )
+    quartiles = texts.groupBy("_group", "_length").agg(F.count("*").alias("n"), *(F.percentile_approx(x, [0.25, 0.75], 10_000).alias(x) for x in REACH))
+
+    def limit(measure: str, side: int):
+        times, least = REACH[measure]
+        low, high = F.col(measure)[0], F.col(measure)[1]
+        return (high if side > 0 else low) + side * times * F.greatest(high - low, F.lit(least))
+
+    limits = F.struct(
+        limit("chars_per_token", -1).alias("min_chars"), limit("chars_per_token", 1).alias("max_chars"),
+        limit("byte_share", 1).alias("max_bytes"), limit("token_entropy", -1).alias("min_entropy"),
+    )
+    enough = quartiles.where((F.col("_length") < 0) | (F.col("n") >= MIN_TEXTS))
+    return enough.groupBy("_group").agg(F.map_from_entries(F.collect_list(F.struct("_length", limits))).alias("_limits"))
 
 
 def base_failed():
@@ -238,27 +252,30 @@ def base_failed():
     return (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
 
 
-def judge(measured: DataFrame, bands: Mapping[str, Band] = BANDS, group: str | None = None, reach: float = 4.0) -> DataFrame:
+def judge(measured: DataFrame, bands: Mapping[str, Band] = BANDS, group: str | None = None) -> DataFrame:
     """Add ``base_failed``, ``rejected_by`` and ``kept`` to measured texts.
 
     A text that passes the base rules is kept if its measures lie in the band
-    of its script and, with ``group`` (a language column, say), its characters
-    per token also lie in the limits of ``corpus_bands``. ``rejected_by``
-    names the first measure outside. A null group value has no such limits.
-    ``measured`` is read twice then: pass a stored or checkpointed table.
+    of its script and, with ``group`` (a language column, say), also in the
+    limits of ``corpus_bands``. ``rejected_by`` names the first measure
+    outside. A null group value has no such limits. ``measured`` is read twice
+    then: pass a stored or checkpointed table.
     """
-    chars = F.col("chars_per_token")
-    low, high = (F.col("_low"), F.col("_high")) if group else (F.lit(None), F.lit(None))
+    chars, own = F.col("chars_per_token"), lambda name: F.lit(None)
     if group:
-        measured = measured.join(corpus_bands(measured, group, reach), F.col(group) == F.col("_group"), "left")
+        limits = corpus_bands(measured, group)
+        measured = measured.join(limits, F.col(group) == F.col("_group"), "left").withColumn(
+            "_own", F.coalesce(F.try_element_at("_limits", _length_class()), F.try_element_at("_limits", F.lit(-1)))
+        )
+        own = lambda name: F.col("_own")[name]
     reason = F.lit(None).cast("string")
     for script, band in bands.items():
         reason = F.when(
             F.col("script") == script,
-            F.when((chars < band.min_chars_per_token) | (chars < low), "chars_per_token low")
-            .when((chars > band.max_chars_per_token) | (chars > high), "chars_per_token high")
-            .when(F.col("byte_share") > band.max_byte_share, "byte_share high")
-            .when(F.col("token_entropy") < band.min_token_entropy, "token_entropy low"),
+            F.when((chars < band.min_chars_per_token) | (chars < own("min_chars")), "chars_per_token low")
+            .when((chars > band.max_chars_per_token) | (chars > own("max_chars")), "chars_per_token high")
+            .when((F.col("byte_share") > band.max_byte_share) | (F.col("byte_share") > own("max_bytes")), "byte_share high")
+            .when((F.col("token_entropy") < band.min_token_entropy) | (F.col("token_entropy") < own("min_entropy")), "token_entropy low"),
         ).otherwise(reason)
     judged = measured.withColumns({"base_failed": base_failed(), "rejected_by": F.when(~base_failed(), reason)})
-    return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull()).drop("_group", "_low", "_high")
+    return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull()).drop("_group", "_limits", "_own")

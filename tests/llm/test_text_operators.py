@@ -1,6 +1,7 @@
 """Operators that read texts, against plain versions or exact round trips. All texts are made up for the tests."""
 
 import math
+import os
 import random
 import re
 from collections import Counter
@@ -11,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changeflow.llm import compression_quality, language_id, merge_automaton, pseudonyms, spot_signatures, token_quality
+from changeflow.llm.sampling import held_out
 from changeflow.llm.text import as_string, split_words, text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,6 +88,18 @@ def test_copies_do_not_narrow_the_quality_bands(spark, tokenizers):
     assert sum(keys[i] == keys[i + 40] for i in range(20)) >= 18
 
 
+def test_quality_rules_agree_with_labels(spark, tokenizers):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    measured = token_quality.measure_texts(docs.repartition(8), f"{tokenizers}/piece_bpe_32k.model", keep=("lang",)).localCheckpoint()
+    words = F.split("text", r"\s+")
+    share = lambda pattern: F.size(F.filter(words, lambda w: w.rlike(pattern))) / F.size(words)
+    kind = F.when(share(r"[&%$#*]{3}$") > 0.5, "symbols").when(share(r"^\|$") > 0.2, "table").otherwise("prose")
+    judged = token_quality.judge(measured, group="lang").where(~F.col("base_failed")).join(labels.where(held_out()), "doc_id").join(docs.select("doc_id", kind.alias("kind")), "doc_id")
+    kept = {(r.quality, r.kind): r.kept for r in judged.groupBy("quality", "kind").agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[1, "prose"] > 0.98 and kept[0, "symbols"] < 0.25 and kept[0, "table"] < 0.15
+
+
 def test_automaton_encodes_and_decodes_as_the_library(spark, tokenizers):
     from tokenizers import Tokenizer
 

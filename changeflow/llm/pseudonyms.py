@@ -23,7 +23,11 @@ EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 SECRET = r"(?<![0-9A-Za-z])(?=[a-fA-F]*[0-9])[0-9a-fA-F]{32,}(?![0-9A-Za-z])"
 DATE = r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\1\d{4})(?![\w/-]|\.\d)"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w)"
-CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])"
+#: An unbroken run, groups of 4-6-5 or 4-6-4, or four and more groups of 4, which may hold a card beside other
+#: numbers; a last group of 3 is a security code or the end of a card of 19 digits.
+CARD = r"(?<![\w.+-])(?:\d{13,19}|" + "|".join(
+    rf"\d{{4}}{s}\d{{6}}{s}\d{{4,5}}|\d{{4}}(?:{s}\d{{4}}(?!{s}\d{{6}}{s}\d{{4,5}}(?!\d))){{3,}}(?:{s}\d{{3}}(?!\.\d|[ .-]?\())?" for s in " -"
+) + r")(?![\w-])"
 PHONE = (
     r"(?<![\w+(])(?:\+?\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\w)"
     r"|(?<!\w)\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\w)"
@@ -93,11 +97,34 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 
 
-def _card(value: Column, key: str) -> Column:
-    digits = _digits(value)
-    body = F.substring(digits, F.lit(1), F.length(digits) - 1)
-    new = _let(permute_symbols(body, 10, f"{key}|card"), lambda b: F.concat(b, luhn_digit(b)))
-    return F.when(luhn_digit(body) == F.substring(digits, F.length(digits), F.lit(1)), _refill(value, "0-9", new)).otherwise(value)
+def _card_places(value: Column) -> Column:
+    """``at`` and ``size`` of the cards in a match of ``CARD``: in groups of 4, the first four that pass the check digit, and so on."""
+    fours = value.rlike(r"^\d{4}(?:[ -]\d{4}){3}")
+    steps = F.when(fours, F.floor((F.length(value) - 19) / 5)).otherwise(0).cast("int")
+    place = lambda at, size: F.struct(at.cast("int").alias("at"), size.cast("int").alias("size"))
+    tried = F.concat(F.transform(F.sequence(F.lit(0), steps), lambda i: place(5 * i, F.when(fours, 19).otherwise(F.length(value)))), F.array(place(F.lit(0), F.length(value))))
+
+    def valid(digits: Column) -> Column:
+        n = F.length(digits)
+        return (n <= 19) & (luhn_digit(F.substring(digits, F.lit(1), n - 1)) == F.substring(digits, n, F.lit(1)))
+
+    def add(found: Column, new: Column) -> Column:
+        last = F.try_element_at(found, F.lit(-1))
+        free = new["at"] >= F.coalesce(last["at"] + last["size"], F.lit(0))
+        return F.when(free & valid(_digits(F.substring(value, new["at"] + 1, new["size"]))), F.concat(found, F.array(new))).otherwise(found)
+
+    return F.aggregate(tried, F.array().cast("array<struct<at:int,size:int>>"), add)
+
+
+def _cards(value: Column, key: str) -> Column:
+    def replace(text: Column, place: Column) -> Column:
+        old = F.substring(value, place["at"] + 1, place["size"])
+        digits = _digits(old)
+        body = permute_symbols(F.substring(digits, F.lit(1), F.length(digits) - 1), 10, f"{key}|card")
+        new = _refill(old, "0-9", _let(body, lambda b: F.concat(b, luhn_digit(b))))
+        return F.concat(F.substring(text, F.lit(1), place["at"]), new, F.substring(text, place["at"] + place["size"] + 1, F.length(text)))
+
+    return F.aggregate(_card_places(value), value, replace)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -152,7 +179,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(SECRET), _coded(value, "0-9A-Fa-f", 16, f"{key}|secret"))
         .when(whole(DATE), _date(value, key))
         .when(whole(ADDRESS), _address(value, key))
-        .when(whole(CARD), _card(value, key))
+        .when(whole(CARD), _cards(value, key))
         .otherwise(_coded(value, "0-9", 10, f"{key}|phone"))
     )
 
@@ -170,7 +197,9 @@ def pseudonymize(documents: DataFrame, key: str, text_column: str = "text") -> D
     )
     given = found.withColumn("_given", F.transform("_found", lambda v: pseudonym(v, key)))
     joined = F.array_join(F.zip_with("_between", F.concat("_given", F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
-    changed = F.size(F.filter(F.zip_with("_found", "_given", lambda a, b: a != b), lambda x: x))
+    several = lambda v: (F.length(v) >= 39) & v.rlike(f"^(?:{CARD})$")  # two cards in groups of 4 take 39 characters
+    each = F.zip_with("_found", "_given", lambda a, b: F.when(a == b, 0).when(several(a), F.size(_card_places(a))).otherwise(1))
+    changed = F.aggregate(each, F.lit(0), lambda total, n: total + n)
     return (
         given.withColumns({text_column: F.when(F.size("_found") > 0, joined).otherwise(F.col(text_column)), "n_replaced": F.greatest(F.lit(0), F.coalesce(changed, F.lit(0)))})
         .drop("_found", "_between", "_given")

@@ -131,6 +131,22 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert [rows[i].n_replaced for i in range(10)] == [1, 1, 0, 1, 1, 0, 0, 2, 1, 0]
 
 
+def test_cards_beside_other_numbers(spark):
+    # made-up card numbers
+    card, other, short = "4111 1111 1111 1111", "5500 0000 0000 0004", "3782 822463 10005"
+    beside = ["{} 01/27", "{} 123", "2 {}", "2027 {}", "{} 2027", "1234 5678 {} 99", "{} 192.168.300.1", "12 {} 7", "{}"]
+    texts = [b.format(c) for b in beside for c in (card, card.replace(" ", ""), card.replace(" ", "-"), short)] + [f"{card} {other}", f"{other} 2027 {card} {short}", "6200 0000 0000 0000 000", "1234 5678 1234 5678"]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymize(documents(spark, texts), "key").collect()}
+    new = {c: rows[len(texts) - 8 + k].text for k, c in enumerate((card, card.replace(" ", ""), card.replace(" ", "-"), short))}
+    assert all(a != b and len(a) == len(b) for a, b in new.items()) and len({re.sub(r"\D", "", v) for v in new.values()}) == 2
+    for i, (b, c) in enumerate((b, c) for b in beside for c in new):
+        assert (rows[i].text, rows[i].n_replaced) == (b.format(new[c]), 1)
+    n = len(texts) - 4
+    assert rows[n].text.startswith(new[card] + " ") and other not in rows[n].text and rows[n].n_replaced == 2
+    assert rows[n + 1].text.endswith(f" 2027 {new[card]} {new[short]}") and rows[n + 1].n_replaced == 3
+    assert rows[n + 2].text != texts[n + 2] and rows[n + 3].text == texts[n + 3]
+
+
 def test_pseudonyms_are_permutations(spark):
     days = spark.range(36524).select(F.date_format(F.date_add(F.lit("1830-01-01").cast("date"), F.col("id").cast("int")), "yyyy-MM-dd").alias("v"))
     assert days.select(pseudonyms.pseudonym(F.col("v"), "k")).distinct().count() == 36524

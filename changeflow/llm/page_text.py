@@ -22,14 +22,27 @@ from pyspark.sql import DataFrame
 
 from changeflow.llm.text import as_string, text_slices
 
+ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+#: Tags of the page around a drawing or formula: they end one that was not closed.
+AROUND = (
+    r"</?(?:article|aside|b|blockquote|body|br|code|dd|div|dl|dt|em|figcaption|figure|footer|form|h[1-6]|header|hr|html|i|img|li|main|math|nav|ol|p|pre|section"
+    r"|small|span|strong|sub|sup|table|tbody|td|th|tr|ul)(?=[\s/>])"
+)
+#: Comments and elements without text to show, then all other tags. Drawings and notes on formulas may close themselves;
+#: what an object shows in its place is short, so an unclosed one hides nothing.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|textarea|title|svg|select|object|math)\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|iframe|textarea|title|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
+    rf"|<(?P<drawn>svg|annotation-xml|annotation)(?=[\s/>]){ATTRIBUTES}(?:(?<=/)>|(?<!/)>.*?(?:</(?P=drawn)\s*>|\Z|(?={AROUND})))"
+    rf"|<object(?=[\s/>]){ATTRIBUTES}(?<!/)>.{{0,20000}}?</object\s*>"
+    rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>{ATTRIBUTES})>",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()) | frozenset(
+    "svg object math maction merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd"
+    " mtext mtr munder munderover semantics annotation annotation-xml".split()
+)
 #: Elements that an opening tag of the same group closes, unless one of the fences lies between.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 FENCES = frozenset("table ul ol dl body html article section div".split())
@@ -92,14 +105,14 @@ def parse_page(source: str) -> Page:
             own.append(source[at : mark.start()])
             if links:
                 page.linked[stack[-1][1]] = page.linked.get(stack[-1][1], 0) + mark.start() - at
-        at, tag = mark.end(), (mark[3] or "").lower()
+        at, tag = mark.end(), (mark["tag"] or "").lower()
         if not tag:
             continue
         if tag in INLINE:
-            links = max(0, links + (-1 if mark[2] else 1)) if tag == "a" else links
+            links = max(0, links + (-1 if mark["end"] else 1)) if tag == "a" else links
         elif tag in VOID:
             own.append(" ")
-        elif mark[2]:
+        elif mark["end"]:
             k = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
             close(k) if k else flush()
             links = 0
@@ -113,7 +126,7 @@ def parse_page(source: str) -> Page:
                 elif stack[k][0] in FENCES:
                     break
             links = 0
-            found = [(a[1].lower(), a[2] or a[3] or a[4] or "") for a in ATTRIBUTE.finditer(mark[4])] if mark[4] else []
+            found = [(a[1].lower(), a[2] or a[3] or a[4] or "") for a in ATTRIBUTE.finditer(mark["attributes"])] if mark["attributes"] else []
             page.parents.append(stack[-1][1])
             page.tags.append(tag)
             page.names.append(" ".join("hidden" if name == "hidden" or (name, value) == ("aria-hidden", "true") else value for name, value in found))

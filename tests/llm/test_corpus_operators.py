@@ -119,6 +119,20 @@ def test_tree_marginals_are_exact():
     np.testing.assert_allclose(np.exp(model.marginals(rows, parents)[0]), total / total.sum(axis=1, keepdims=True), rtol=1e-9)
 
 
+def test_drawings_and_formulas_leave_the_text_around_them():
+    pages = {
+        '<p>One <svg class="icon"/> two</p><p>three': ["One two", "three"],
+        "<p>One <svg><title>Icon</title><text>x</text></svg> two</p><p>three": ["One two", "three"],
+        "<p>One <svg><path d='M0 0'></p><p>three": ["One", "three"],
+        "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x = 2</annotation></math> holds": ["So x=2 holds"],
+        "<p>One <math/> two</p><p>three": ["One two", "three"],
+        "<p>One <object data='a'/> two <object>No player</object></p><p>three": ["One two", "three"],
+        "<p>One <object data='a'> two</p><p>three": ["One two", "three"],
+    }
+    for source, runs in pages.items():
+        assert [text for _, text in page_text.parse_page(source).runs] == runs
+
+
 def test_main_text_of_pages(spark):
     model = page_text.train_tree_model(labelled_pages(200), steps=300)
     right = every = 0

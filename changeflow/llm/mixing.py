@@ -91,7 +91,9 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
     """``source, shard, slot, block``: the blocks that fill each output shard.
 
     In every shard a source has the whole part of its expected slots, and the
-    remaining slots are a multinomial draw by the fractions left over. No
+    remaining slots are a multinomial draw by the fractions left over. Where
+    these do not add up to whole slots, some shards draw one more than others,
+    so that over all shards every source can expect its exact share. No
     source gives a block more than ``MAX_REPEATS`` times.
     """
     every = Window.partitionBy()
@@ -106,10 +108,12 @@ def draw_slots(targets: DataFrame, block_words: int = BLOCK_WORDS, shard_slots:
         .withColumn("upto", F.sum("part").over(Window.orderBy(F.asc_nulls_last("source")).rowsBetween(Window.unboundedPreceding, 0)))
     )
     uniform = lambda draw: F.pmod(F.xxhash64(F.lit(seed), F.col("shard"), draw), F.lit(1 << 40)) / float(1 << 40) * F.col("parts")
-    drawn = F.size(F.filter(F.sequence(F.lit(1), F.round("parts").cast("int")), lambda i: (uniform(i) >= F.col("upto") - F.col("part")) & (uniform(i) < F.col("upto"))))
+    upto_shard = lambda shard: F.floor(F.col("parts") * shard + 0.5)
+    draws = (upto_shard(F.col("shard") + 1) - upto_shard(F.col("shard"))).cast("int")
+    drawn = F.size(F.filter(F.sequence(F.lit(1), F.greatest(draws, F.lit(1))), lambda i: (uniform(i) >= F.col("upto") - F.col("part")) & (uniform(i) < F.col("upto"))))
     counts = (
         wanted.withColumn("shard", F.explode(F.expr("sequence(0L, shards - 1)")))
-        .withColumn("count", F.floor("expected") + F.when(F.round("parts") >= 1, drawn).otherwise(0))
+        .withColumn("count", F.floor("expected") + F.when(draws >= 1, drawn).otherwise(0))
         .withColumn("stop", F.sum("count").over(Window.partitionBy("source").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)))
         .where("count > 0")
         .repartition("source", "shard")  # a few rows stand for all slots: spread them before they unfold

@@ -100,6 +100,14 @@ def test_mix_reaches_its_targets(spark):
     assert words == sum(taken.values())
 
 
+def test_small_sources_get_their_share(spark):
+    sized = spark.createDataFrame([("a", 40_000_000), ("b", 30_000_000), ("c", 20_000)], "source string, size long")
+    targets = mixing.source_targets(sized, (3, 1, 2), 1.5).localCheckpoint()
+    taken = {r.source: 128 * r["count"] for r in mixing.draw_slots(targets).groupBy("source").count().collect()}
+    for r in targets.collect():
+        assert abs(taken.get(r.source, 0) - r.target) < 0.2 * r.target
+
+
 def test_scrambled_indexes_are_permutations(spark):
     for n in (1, 2, 3, 10, 997, 4096):
         found = spark.range(n).select(mixing._scrambled(F.col("id"), F.lit(n).cast("long"), F.lit(7)).alias("x")).collect()

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
+@pytest.fixture(scope="session")
 def data_root() -> str:
     """Folder holding the test table folders, from TEST_DATA_DIR."""
     return os.environ["TEST_DATA_DIR"]
@@ -37,5 +38,5 @@ FOLDERS = os.environ.get("TEST_TABLE_FOLDERS", "odd,sf0.001").split(",")
 
 
 @pytest.fixture(scope="session", params=FOLDERS)
-def data_dir(request):
-    return f"{data_root()}/{request.param}"
+def data_dir(request, data_root):
+    return f"{data_root}/{request.param}"

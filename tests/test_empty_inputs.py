@@ -60,12 +60,10 @@ JOBS = [
 
 
 @pytest.fixture(scope="module")
-def empty_dir():
-    from conftest import data_root
-
+def empty_dir(data_root):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for t in TABLES:
-        table = pq.read_table(f"{data_root()}/sf0.001/{t}.parquet")
+        table = pq.read_table(f"{data_root}/sf0.001/{t}.parquet")
         pq.write_table(table.slice(0, 0), f"{folder}/{t}.parquet")
     return folder
 

@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm import compression_quality, language_id, merge_automaton, mixing, page_text, prefix_join, pseudonyms, token_quality, web_archive
+from changeflow.llm import compression_quality, language_id, merge_automaton, mixing, nearest_examples, page_text, prefix_join, pseudonyms
+from changeflow.llm import target_resampling, token_quality, web_archive
 from changeflow.llm.labelled_pages import labelled_pages
 from changeflow.llm.sampling import held_out
 from changeflow.llm.storage import store
@@ -97,3 +98,16 @@ def main_page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
     model = page_text.train_tree_model(labelled_pages())
     return page_text.extract_main_text(read_table(spark, data_dir, "pages"), model).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A toxicity score for every document, from its nearest examples among two thirds of the labelled ones."""
+    documents = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    index = nearest_examples.train_toxicity_index(documents, labels)
+    return nearest_examples.score_toxicity(documents.select("doc_id", held_out().alias("held_out"), "text"), index).drop("text")
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight and score of every document towards the benchmark's word runs, and the rank of those drawn."""
+    return target_resampling.resample_towards(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

@@ -26,6 +26,7 @@ _STRING_OR_LONG_NUMBER = (
     r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
     r"|-?(?=[0-9.eE+-]{38})(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+(?![0-9A-Za-z.+-])"
 )
+_STRING_OR_NUMBER = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+'
 
 
 def _long_numbers_as_text(text: Column) -> Column:
@@ -106,6 +107,23 @@ def integral_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
+def number_value(value: Column, decimal: str) -> Column:
+    """A JSON number as ``decimal``, rounded half up; null for other values and beyond its range."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)") | F.try_variant_get(value, "$", "string").startswith(_MARK)
+    return F.when(is_number, scalar_text(value).try_cast(decimal))
+
+
+def comparable_text(value: Column) -> Column:
+    """JSON text that is equal for equal values: fields in order of name, numbers in plain decimals
+    without trailing zeros. Null when absent or JSON null."""
+    plain = lambda n: F.when(n.rlike("[eE]"), F.coalesce(n.try_cast("decimal(38,18)").cast("string"), n)).otherwise(n)
+    short = lambda n: F.regexp_replace(F.when(n.contains(".") & ~n.rlike("[eE]"), F.rtrim(n, F.lit("0"))).otherwise(n), r"\.$|^-(?=0*\.?0*$)", "")
+    text = json_text(value)
+    parts = F.transform(F.regexp_extract_all(text, F.lit(_STRING_OR_NUMBER), F.lit(0)), lambda p: F.when(p.startswith('"'), p).otherwise(short(plain(p))))
+    joined = F.array_join(F.zip_with(F.split(text, _STRING_OR_NUMBER), F.concat(parts, F.array(F.lit(""))), lambda a, b: F.concat(a, b)), "")
+    return F.when(text.rlike("[0-9][.eE]"), joined).otherwise(text)
+
+
 def object_map(value: Column) -> Column:
     """A JSON object as ``map<string, variant>``; null when not an object."""
     return F.try_variant_get(value, "$", "map<string,variant>")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.functions.json import comparable_text, field, json_text, object_map
 from changeflow.functions.time import utc_date, utc_minute
 from changeflow.operators import envelopes as E
 from changeflow.operators.ordered import running_max_before
@@ -155,3 +156,24 @@ def delay_percentiles(parsed: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.col("_q")[1].alias("p95"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def field_changes(parsed: DataFrame) -> DataFrame:
+    """Each field that an update changed, with its JSON value before and after.
+
+    ``parsed`` comes from ``parse_envelopes``. Values are compared as JSON:
+    numbers by value, strings exactly, objects whatever the order of their
+    fields, a missing field as null. Copies of a record count once.
+    """
+    old = object_map(field(F.col("_env"), "old"))
+    updates = parsed.where((F.col("op_type") == "update") & F.col("table_name").isNotNull() & F.col("_data_map").isNotNull() & old.isNotNull())
+    after = lambda name: F.try_element_at("_data_map", name)
+    entries = F.transform(
+        F.map_entries(old),
+        lambda e: F.struct(
+            e["key"].alias("field_name"), json_text(e["value"]).alias("old_value"), json_text(after(e["key"])).alias("new_value"),
+            comparable_text(e["value"]).eqNullSafe(comparable_text(after(e["key"]))).alias("same"),
+        ),
+    )
+    changes = updates.select("partition", "offset", F.col("table_name").alias("source_table"), E.row_id(F.col("_data")).alias("row_id"), F.inline(entries))
+    return changes.where("not same").drop("same").dropDuplicates(["partition", "offset", "field_name"])

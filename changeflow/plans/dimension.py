@@ -202,6 +202,38 @@ def province_dimension_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimension_diff(read_table(spark, data_dir, "dim_province"), images)
 
 
+def _changed_areas(before: DataFrame, after: DataFrame) -> int:
+    """How many IDs of ``after`` are new or differ from ``before`` in any column."""
+    row = F.struct(*AREA_COLUMNS)
+    sides = after.select("ID", row.alias("after")).join(before.select("ID", row.alias("before")), "ID", "left")
+    return sides.where(~F.col("after").eqNullSafe(F.col("before"))).count()
+
+
+def prune_dimension_versions(spark: SparkSession, data_dir: str, keep: int = 3) -> DataFrame:
+    """Load the area dimension one UTC day of images at a time, keeping the newest ``keep`` versions.
+
+    Returns ``day, areas, changed`` of every kept version: the IDs it holds
+    and how many of them are new or differ from the version just before.
+    """
+    out = new_output_dir(spark, "prune_dimension_versions")
+    images = classify_images(province_images(spark, data_dir)).withColumn("day", F.to_date("timestamp"))
+    bound = images.where("reason is null").select(*AREA_COLUMNS, F.col("offset").alias("_offset"), F.col("partition").alias("_partition"), "day")
+    bound.write.partitionBy("day").parquet(f"{out}/images")
+    loads = spark.read.schema(bound.schema).parquet(f"{out}/images")
+    days = [r["day"] for r in loads.select("day").distinct().orderBy("day").collect()]
+    table = area_table(spark, f"{out}/dimension")
+    table.upsert(stored_rows(read_table(spark, data_dir, "dim_province")))
+    kept = []
+    for n, day in enumerate(days):
+        before = table.read_version(table.version())
+        table.upsert(loads.where(F.col("day") == day).drop("day"))
+        if n >= len(days) - keep:
+            after = table.read_version(table.version())
+            kept.append((day, after.count(), after.count() if before is None else _changed_areas(before, after)))
+        table.remove_old_versions(keep)
+    return spark.createDataFrame(kept, "day date, areas bigint, changed bigint")
+
+
 def current_rows_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current image of every source row of every ``ods_`` topic, kept
     as one keyed table per topic."""

@@ -143,3 +143,9 @@ def archive_topic_records(
     if trigger is None:
         query.awaitTermination()
     return archiver.read_output(spark)
+
+
+def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail of updates: each changed field with its value before and after."""
+    changes = audit.field_changes(E.parse_envelopes(change_log(spark, data_dir)))
+    return write_table(changes, new_output_dir(spark, "field_changes"))

@@ -14,6 +14,7 @@ from changeflow.session import new_output_dir
 from changeflow.sinks.files import read_written
 from changeflow.sinks.ledger import read_ledger
 from changeflow.sinks.topics import keyed_messages
+from changeflow.sources import fs
 from changeflow.sources.tables import read_table, table_path
 from changeflow.sources.topics import from_positions, read_log_stream
 from changeflow.streaming.splitter import ROUTED_COLUMNS, Splitter
@@ -45,8 +46,9 @@ def run_split(
 
     With ``positions`` (partition_id, topic_offset), records below them are
     never forwarded. Started again on the same ``location``, the stream carries
-    on from its checkpoint; the checkpoint remembers files, not offsets, so the
-    positions still apply.
+    on from its checkpoint. The checkpoint remembers files, not offsets, so the
+    positions of the first start are kept beside it and apply to every later
+    one, wherever the group's saved positions have moved since.
     """
     out = location or new_output_dir(spark, job)
     splitter = Splitter(
@@ -59,7 +61,10 @@ def run_split(
     )
     source = read_log_stream(spark, stream_source_path(data_dir, "change_log"), CHANGE_TOPIC, MAX_FILES_PER_BATCH)
     if positions is not None:
-        source = from_positions(source, positions)
+        first = f"{out}/first_positions"
+        if not fs.exists(spark, f"{first}/_SUCCESS"):
+            positions.select("partition_id", "topic_offset").write.mode("overwrite").parquet(first)
+        source = from_positions(source, spark.read.schema("partition_id int, topic_offset bigint").parquet(first))
     query = splitter.start(source, trigger)
     if trigger is None:
         query.awaitTermination()

@@ -216,17 +216,41 @@ class KeyedTable:
             latest.unpersist()
 
     def remove_old_versions(self, keep: int = 3) -> list[int]:
-        """Delete what only versions before the newest ``keep`` need; returns the versions left.
+        """Delete the rows that no version among the newest ``keep`` uses; returns the versions left.
 
-        Only versions that this object wrote are deleted. Readers of an older
-        version must be done with it.
+        Only what this object wrote is deleted: versions of an earlier run
+        stay. A version loses its manifest before its rows and no kept version
+        refers to what is deleted, so a removal may stop anywhere and be
+        repeated. Readers of an older version must be done with it.
         """
+        versions = sorted(int(n[2:]) for n in fs.child_names(self.spark, f"{self.root}/manifest") if n.startswith("v="))
         newest = self.version()
-        needed = set(range(newest - keep + 1, newest + 1))
-        data = {r["data_version"] for v in needed if v > 0 for r in self._manifest(v).select("data_version").distinct().collect()}
-        for version in [v for v in self._own_versions if v not in needed]:
-            fs.delete(self.spark, f"{self.root}/manifest/v={version}")
-            if version not in data:
-                fs.delete(self.spark, f"{self.root}/data/v={version}")
-                self._own_versions.remove(version)
-        return sorted(int(n[2:]) for n in fs.child_names(self.spark, f"{self.root}/manifest") if n.startswith("v="))
+        old = [v for v in self._own_versions if v <= newest - keep]
+        if old:
+            kept = [f"{self.root}/manifest/v={v}" for v in versions if newest - keep < v <= newest or v not in self._own_versions]
+            needed = {(r["data_version"], r["_p"], r["_b"]) for r in self.spark.read.schema(_MANIFEST_SCHEMA).parquet(*kept).distinct().collect()}
+            for version in old:
+                fs.delete(self.spark, f"{self.root}/manifest/v={version}")
+                if self._remove_slots(version, needed):
+                    self._own_versions.remove(version)
+        return [v for v in versions if v not in old]
+
+    def _remove_slots(self, version: int, needed: set[tuple[int, str, int]]) -> bool:
+        """Delete the buckets written by ``version`` that are not ``needed``; whether none are left."""
+        data = f"{self.root}/data/v={version}"
+        slots = [(p[3:], int(b[3:])) for p in fs.child_names(self.spark, data) if p.startswith("_p=") for b in fs.child_names(self.spark, f"{data}/{p}") if b.startswith("_b=")]
+        unused = [slot for slot in slots if (version, *slot) not in needed]
+        if len(unused) == len(slots):
+            fs.delete(self.spark, data)
+            return True
+        for part, bucket in unused:
+            fs.delete(self.spark, self._slot_path(version, part, bucket))
+        return False
+
+    def read_version(self, version: int) -> DataFrame | None:
+        """The rows of a version that is still kept, tombstones left out; None for version 0."""
+        manifest = self._manifest(version)
+        if manifest is None:
+            return None
+        rows = self._read_slots([(r["_p"], r["_b"], r["data_version"]) for r in manifest.collect()])
+        return rows if rows is None else rows.where(~F.col(DELETED))

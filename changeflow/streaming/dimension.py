@@ -1,8 +1,9 @@
 """The dimension loader: keep a keyed dimension current from its topic.
 
 Each micro-batch binds its images, quarantines those it cannot apply,
-upserts the rest into the keyed table by source position and then saves the
-consumer positions to the ledger.
+upserts the rest into the keyed table by source position, removes table
+versions that are no longer kept and then saves the consumer positions to the
+ledger.
 """
 
 from __future__ import annotations
@@ -21,9 +22,14 @@ from changeflow.streaming import run_tag, start_options
 
 
 class DimensionLoader:
-    """Upserts bound images into ``table``; quarantine and ledger beside it."""
+    """Upserts bound images into ``table``; quarantine and ledger beside it.
 
-    def __init__(self, table: KeyedTable, quarantine: str, ledger: str, checkpoint: str, group_id: str) -> None:
+    The newest ``keep_versions`` of the table stay, so a reader has as many
+    batches to finish.
+    """
+
+    def __init__(self, table: KeyedTable, quarantine: str, ledger: str, checkpoint: str, group_id: str, keep_versions: int = 20) -> None:
+        self.keep_versions = keep_versions
         self.table = table
         self.quarantine = quarantine
         self.ledger = ledger
@@ -41,6 +47,7 @@ class DimensionLoader:
             )
             write_batch_partition(rejected, self.quarantine, self.run, batch_id)
             self.table.upsert(image_changes(images))
+            self.table.remove_old_versions(self.keep_versions)
             ends = batch_end_offsets(images)
             write_ledger_batch(ledger_rows(ends, self.group_id, batch_id), self.ledger, self.run, batch_id)
         finally:

@@ -2,8 +2,10 @@
 
 Each micro-batch is parsed once. Accepted, non-empty changes that pass the
 selection are forwarded to ``ods_<table>`` as bare row images; rejected
-records go to a quarantine with their raw text; then each partition's next
-offset is saved to the ledger.
+records go to a quarantine with their raw text. Positions that an earlier
+batch stored are skipped, so the topics as written hold each record once.
+Each partition's next offset is saved to the ledger last; a batch that was cut
+short anywhere before runs again and replaces what it wrote.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from changeflow.operators import envelopes as E
 from changeflow.operators.progress import batch_end_offsets
 from changeflow.sinks.files import read_written
 from changeflow.sinks.ledger import ledger_rows, write_ledger_batch
+from changeflow.sinks.positions import StoredPositions
 from changeflow.sinks.topics import write_batch_partition
 from changeflow.streaming import run_tag, start_options
 
@@ -121,21 +124,27 @@ class Splitter:
         self.selected = selected
         self.prefix = prefix
         self.run = run_tag(checkpoint)
+        self._positions: StoredPositions | None = None
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # One shuffle drops copies; both outputs and the ledger then read the
-        # persisted rows without another.
-        classified = one_per_position(classify_batch(batch, self.selected, self.prefix)).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
+        if self._positions is None:
+            self._positions = StoredPositions(batch.sparkSession, f"{self.checkpoint.rstrip('/')}_positions")
+        # One shuffle drops copies; all outputs then read the persisted rows without another.
+        classified = one_per_position(classify_batch(batch, self.selected, self.prefix)).withColumnRenamed("source_topic", "topic")
+        classified = classified.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_batch_partition(routed_rows(classified), self.output, self.run, batch_id, ["topic"])
-            write_batch_partition(rejected_rows(classified), self.quarantine, self.run, batch_id)
-            ends = batch_end_offsets(classified.withColumnRenamed("source_topic", "topic"))
-            write_ledger_batch(ledger_rows(ends, self.group_id, batch_id), self.ledger, self.run, batch_id)
+            new = self._positions.mark(classified.where(F.col("kind") != "dropped"), batch_id).where(~F.col("is_stored"))
+            write_batch_partition(routed_rows(new), self.output, self.run, batch_id, ["topic"])
+            write_batch_partition(rejected_rows(new), self.quarantine, self.run, batch_id)
+            self._positions.add(new, batch_id)
+            self.save_positions(classified, batch_id)
         finally:
             classified.unpersist()
 
+    def save_positions(self, records: DataFrame, batch_id: int) -> None:
+        """Save the next offset of every partition that the batch read."""
+        write_ledger_batch(ledger_rows(batch_end_offsets(records), self.group_id, batch_id), self.ledger, self.run, batch_id)
+
     def start(self, source: DataFrame, trigger: str | None = None) -> StreamingQuery:
         """Start the stream; ``trigger`` None processes what is there and stops."""
         return (
@@ -147,8 +156,7 @@ class Splitter:
 
     def read_output(self, spark: SparkSession) -> DataFrame:
         """Everything forwarded so far, each source position once."""
-        forwarded = read_written(spark, self.output, FORWARDED_SCHEMA).select(*ROUTED_COLUMNS)
-        return forwarded.dropDuplicates(["source_partition", "source_offset"])
+        return read_written(spark, self.output, FORWARDED_SCHEMA).select(*ROUTED_COLUMNS)
 
     def read_output_stream(self, spark: SparkSession, topic: str) -> DataFrame:
         """The forwarded records of ``topic`` as a stream of topic records.
@@ -165,5 +173,4 @@ class Splitter:
         return forwarded_as_log(forwarded)
 
     def read_quarantine(self, spark: SparkSession) -> DataFrame:
-        rejected = read_written(spark, self.quarantine, QUARANTINE_SCHEMA).select("partition", "offset", "raw_value", "reason")
-        return rejected.dropDuplicates(["partition", "offset"])
+        return read_written(spark, self.quarantine, QUARANTINE_SCHEMA).select("partition", "offset", "raw_value", "reason")

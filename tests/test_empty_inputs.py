@@ -8,7 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from changeflow.plans import dimension, documents, feed, ledger, splitter
+from changeflow.plans import dimension, documents, feed, ledger, orders, splitter
 
 TABLES = ["change_log", "ods_log", "dim_province", "offset_ledger", "movie_docs", "user_status"]
 
@@ -30,6 +30,11 @@ JOBS = [
     splitter.resume_split_from_ledger,
     splitter.write_keyed_ods_topics,
     splitter.order_user_status,
+    feed.audit_field_changes,
+    orders.load_order_facts,
+    orders.order_totals_by_area,
+    orders.widen_order_lines,
+    dimension.prune_dimension_versions,
     dimension.decode_province_images,
     dimension.quarantine_bad_images,
     dimension.load_province_dimension,

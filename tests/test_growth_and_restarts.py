@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from changeflow.functions.json import with_parsed_object
 from changeflow.operators import envelopes as E
 from changeflow.plans import feed, splitter
-from changeflow.schemas import LOG_SCHEMA
+from changeflow.schemas import LEDGER_SCHEMA, LOG_SCHEMA
 from changeflow.session import new_output_dir
 from changeflow.sinks.keyed_table import KeyedTable
+from changeflow.sinks.positions import StoredPositions
 
 AT = datetime(2026, 6, 1, tzinfo=timezone.utc)
 LONG = "123456789012345678901234567890123456789012"
@@ -92,6 +93,20 @@ def test_copies_in_different_batches_count_once(spark, monkeypatch):
     assert [r["changes"] for r in feed.change_counts_per_minute(spark, folder).collect()] == [3]
 
 
+def test_stored_positions_tell_copies_from_late_records(spark):
+    root = new_output_dir(spark, "positions")
+    batches = [[0, 1, 40_000], [1, 2, 5], [3, 40_000, 5, 70_000], [4, 3], [0, 4, 6]]
+    stored = set()
+    for number, offsets in enumerate(batches):
+        for _ in range(2):  # every batch runs twice, the second time in a new process
+            positions = StoredPositions(spark, root, merge_every=2)
+            records = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset bigint")
+            found = {r["offset"]: r["is_stored"] for r in positions.mark(records, number).collect()}
+            assert found == {o: o in stored for o in offsets}
+            positions.add(records.where(F.col("offset").isin([o for o in offsets if o not in stored])), number)
+        stored |= set(offsets)
+
+
 def test_restart_from_the_ledger_keeps_the_positions(spark, monkeypatch):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     write_feed(spark, folder, range(3, 8), "change_log.parquet")
@@ -102,5 +117,7 @@ def test_restart_from_the_ledger_keeps_the_positions(spark, monkeypatch):
     first = splitter.resume_split_from_ledger(spark, folder, location=location)
     assert sorted(r["source_offset"] for r in first.collect()) == [5, 6, 7]
     write_feed(spark, folder, [1, 7, 8], "change_log.parquet")
+    # The group's saved position has moved on meanwhile; the restarted stream still owes record 8.
+    spark.createDataFrame([("splitter-00", "shop_binlog", 0, 9, 2, datetime(2026, 6, 2, tzinfo=timezone.utc))], LEDGER_SCHEMA).write.mode("append").parquet(f"{folder}/offset_ledger.parquet")
     again = splitter.resume_split_from_ledger(spark, folder, location=location)
     assert sorted(r["source_offset"] for r in again.collect()) == [5, 6, 7, 8]

@@ -10,8 +10,11 @@ rarely bring documents together.
 2. Shingles shared by several groups are expanded to the groups' sets. Each
    list of sets first checks its members against two of them, which links a
    large family of copies without listing its pairs.
-3. Only sets of one list that are not yet connected are then paired. Pairs
-   whose common prefix rules the similarity out are dropped.
+3. Only sets of one list that are not yet connected are then paired, and only
+   in a list that can hold their first common shingle: a copy with many
+   shingles of its own has the shared ones too late in its order to link with
+   others of its size. Pairs whose common prefix rules the similarity out are
+   dropped.
 4. Every remaining pair is verified on whole texts, so links are exact.
 """
 
@@ -122,10 +125,22 @@ def _may_link(common: str, a: str, b: str, percent: int) -> str:
     return f"({100 + percent}) * ({common} + {rest}) >= {percent} * ({a} + {b})"
 
 
+def _early_enough(a: str, b: str, at_a: str, at_b: str, percent: int) -> str:
+    """Whether sets of sizes ``a`` and ``b`` whose first common member stands at these places can be similar."""
+    needed = f"({percent} * ({a} + {b}) + {99 + percent}) div {100 + percent}"
+    return f"{at_a} <= {a} - {needed} and {at_b} <= {b} - {needed}"
+
+
 def _stars(lists: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Pairs of a few members of each list, others and more of them every turn, with the members not yet connected to them."""
-    member = lambda k: F.struct(F.xxhash64("node", F.lit(turn), F.lit(k)).alias("h"), "node", "size", "component")
-    chosen = {f"c{k}{side}": pick(member(k)) for k in range(1 + 3 * turn) for side, pick in (("x", F.min), ("y", F.max))}
+    """Pairs of a few members of each list, others and more of them every turn, with the members not yet connected to them.
+
+    Half of them are members that stand in many lists: a copy with few changes
+    of its own shares more of its prefix with its family, so it is close to
+    most of the others. The other half is random.
+    """
+    member = lambda k, near: F.struct(near.alias("near"), F.xxhash64("node", F.lit(turn), F.lit(k)).alias("h"), "node", "size", "component")
+    chosen = {f"c{k}x": F.max(member(k, F.floor(F.col("lists") / (k + 1)))) for k in range(1 + 3 * turn)}
+    chosen |= {f"c{k}y": F.max(member(k, F.lit(0))) for k in range(1 + 3 * turn)}
     ends = lists.groupBy("key").agg(*[c.alias(name) for name, c in chosen.items()])
     centres = F.array_distinct(F.transform(F.array(*chosen), lambda c: F.struct(c["node"].alias("node"), c["size"].alias("size"), c["component"].alias("component"))))
     return (
@@ -193,15 +208,17 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         signatures.where("n_shingles > 0").groupBy("set_key", "n_shingles", "group_key").agg(F.min("doc_id").alias("node")), "prefix_join"
     )
 
-    postings = signatures.select("group_key", F.explode("prefix").alias("shingle"))
+    groups = signatures.where(F.size("prefix") > 0).dropDuplicates(["group_key"]).select("group_key", "prefix")
+    postings = groups.select("group_key", F.posexplode("prefix").alias("place", "shingle"))
     shared = postings.groupBy("shingle").agg(F.min("group_key").alias("x"), F.max("group_key").alias("y")).where("x <> y").select("shingle")
     members = sets.select("group_key", "node", F.col("n_shingles").alias("size"))
-    across = postings.join(shared, "shingle").distinct().join(members, "group_key").selectExpr("shingle as key", "group_key", "node", "size", "1L as weight")
+    across = postings.join(shared, "shingle").join(members, "group_key").selectExpr("shingle as key", "group_key", "node", "size", "place", "1L as weight")
     alike = members.groupBy("group_key").agg(F.count("*").alias("n")).where("n > 1").select("group_key")
     within = members.join(alike, "group_key").selectExpr(
-        "group_key as key", "null as group_key", "node", "size", f"size - ({percent} * size + 99) div 100 + 1 as weight"
+        "group_key as key", "null as group_key", "node", "size", "0 as place", f"size - ({percent} * size + 99) div 100 + 1 as weight"
     )
     lists = store(across.unionByName(within), "prefix_join")
+    lists = store(lists.join(lists.groupBy("node").agg(F.count("*").alias("lists")), "node"), "prefix_join")
 
     open_lists, links = lists.withColumn("component", F.col("node")), None
     for turn in range(STAR_ROUNDS):
@@ -211,14 +228,17 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         split = labelled.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y").select("key")
         open_lists = store(labelled.join(split, "key"), "prefix_join")
 
-    left, right = (open_lists.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("group_key", "node", "size", "weight", "component")]) for side in "ab")
+    left, right = (open_lists.select("key", *[F.col(c).alias(f"{side}_{c}") for c in ("group_key", "node", "size", "place", "component")]) for side in "ab")
     pairs = (
         left.join(right, "key")
         .where("a_node < b_node and a_component <> b_component and not coalesce(a_group_key = b_group_key, false)")
-        .where(_similar_sizes("a_size", "b_size", percent))
-        .groupBy(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_size", "b_size")
-        .agg(F.sum("a_weight").alias("common")).where(_may_link("common", "a_size", "b_size", percent)).select("a", "b")
+        .where(_similar_sizes("a_size", "b_size", percent)).where(_early_enough("a_size", "b_size", "a_place", "b_place", percent))
+        .select(F.col("a_node").alias("a"), F.col("b_node").alias("b"), "a_size", "b_size", "a_group_key", "b_group_key").distinct()
     )
+    for side in "ab":
+        pairs = pairs.join(groups.select(F.col("group_key").alias(f"{side}_group_key"), F.col("prefix").alias(f"{side}_prefix")), f"{side}_group_key", "left")
+    common = F.size(F.array_intersect("a_prefix", "b_prefix"))
+    pairs = pairs.withColumn("common", common).where("a_group_key is null or " + _may_link("common", "a_size", "b_size", percent)).select("a", "b")
     every = links.unionByName(_verified(pairs, documents, width, percent))
     labels = connected_components(every)
     classes = sets.join(labels, "node", "left").select("set_key", "n_shingles", F.coalesce("component", "node").alias("component"))

@@ -193,9 +193,13 @@ def encode_texts(documents: DataFrame, tokenizer_file: str, text_column: str = "
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file)
-        for batch in text_slices(batches, text_column, 4 << 20):
-            ids = [encoder.encode(t) for t in as_string(batch.column(text_column)).to_pylist()]
-            columns = [pa.array(ids, pa.binary()), *[pa.array(map(encoder.decode, ids), pa.string())] * decode]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*names, *(x.split()[0] for x in added)])
+        try:
+            for batch in text_slices(batches, text_column, 4 << 20):
+                ids = [encoder.encode(t) for t in as_string(batch.column(text_column)).to_pylist()]
+                columns = [pa.array(ids, pa.binary()), *[pa.array(map(encoder.decode, ids), pa.string())] * decode]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*names, *(x.split()[0] for x in added)])
+        finally:  # the worker may go on to other work, which needs the memory
+            encoder.clear()
+            encoder.known.clear()
 
     return documents.mapInArrow(run, ", ".join([schema, *added]))

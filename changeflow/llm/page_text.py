@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -22,21 +23,23 @@ from pyspark.sql import DataFrame
 
 from changeflow.llm.text import as_string, text_slices
 
-ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+#: A tag ends at the next angle bracket outside quotes.
+ATTRIBUTES = r"""(?:[^<>"']|"[^"]*"|'[^']*')*"""
 #: Tags of the page around a drawing or formula: they end one that was not closed.
 AROUND = (
     r"</?(?:article|aside|b|blockquote|body|br|code|dd|div|dl|dt|em|figcaption|figure|footer|form|h[1-6]|header|hr|html|i|img|li|main|math|nav|ol|p|pre|section"
     r"|small|span|strong|sub|sup|table|tbody|td|th|tr|ul)(?=[\s/>])"
 )
-#: Comments and elements without text to show, then all other tags. Drawings and notes on formulas may close themselves;
-#: what an object shows in its place is short, so an unclosed one hides nothing.
+#: Comments and elements without text to show, then all other tags. Drawings and notes on formulas may close themselves.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|noscript|iframe|textarea|title|select)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)|<[!?][^>]*>"
     rf"|<(?P<drawn>svg|annotation-xml|annotation)(?=[\s/>]){ATTRIBUTES}(?:(?<=/)>|(?<!/)>.*?(?:</(?P=drawn)\s*>|\Z|(?={AROUND})))"
-    rf"|<object(?=[\s/>]){ATTRIBUTES}(?<!/)>.{{0,20000}}?</object\s*>"
     rf"|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>{ATTRIBUTES})>",
     re.S | re.I,
 )
+OBJECT_END = re.compile(r"</object\s*>", re.I)
+#: What is left of a tag where a page was cut off.
+CUT_OFF = re.compile(r"<(?:[a-zA-Z/!?]|\Z)")
 ATTRIBUTE = re.compile(r"(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()) | frozenset(
@@ -83,9 +86,13 @@ def parse_page(source: str) -> Page:
 
     Script, style, comments and other text that a browser does not show in
     place are left out. A run of text ends where a block element starts or
-    ends; white space in it becomes one space.
+    ends; white space in it becomes one space. What an object holds is shown
+    in its place only if it fails, so it is left out; an unclosed object hides
+    nothing.
     """
     page, at, own = Page(), 0, []
+    last = source.rfind(">") + 1
+    object_ends = [m.end() for m in OBJECT_END.finditer(source)]
     stack: list[tuple[str, int]] = [("html", 0)]
     links = 0
 
@@ -100,7 +107,9 @@ def parse_page(source: str) -> Page:
         flush()
         del stack[k:]
 
-    for mark in MARKUP.finditer(source):
+    for mark in MARKUP.finditer(source, 0, last):
+        if mark.start() < at:
+            continue  # within an object
         if mark.start() > at:
             own.append(source[at : mark.start()])
             if links:
@@ -108,7 +117,10 @@ def parse_page(source: str) -> Page:
         at, tag = mark.end(), (mark["tag"] or "").lower()
         if not tag:
             continue
-        if tag in INLINE:
+        if tag == "object" and not mark["end"] and not mark["attributes"].endswith("/"):
+            closing = bisect_left(object_ends, at)
+            at = object_ends[closing] if closing < len(object_ends) else at
+        elif tag in INLINE:
             links = max(0, links + (-1 if mark["end"] else 1)) if tag == "a" else links
         elif tag in VOID:
             own.append(" ")
@@ -131,7 +143,9 @@ def parse_page(source: str) -> Page:
             page.tags.append(tag)
             page.names.append(" ".join("hidden" if name == "hidden" or (name, value) == ("aria-hidden", "true") else value for name, value in found))
             stack.append((tag, len(page.tags) - 1))
-    own.append(source[at:] if not source[at:].lstrip().startswith("<") else "")
+    rest = source[at:]
+    cut = CUT_OFF.search(rest)
+    own.append(rest[: cut.start()] if cut else rest)
     flush()
     return page
 

@@ -74,12 +74,18 @@ def permute_symbols(code: Column, radix: int, key: str) -> Column:
 
 def _refill(value: Column, symbols: str, code: Column) -> Column:
     """``value`` with its characters of class ``symbols`` replaced by those of ``code``, in order and case."""
-    def at(code: Column, i: Column) -> Column:
-        old = F.substring(value, i, F.lit(1))
-        new = F.substring(code, F.length(F.regexp_replace(F.substring(value, F.lit(1), i), f"[^{symbols}]", "")), F.lit(1))
-        return F.when(old.rlike(f"[{symbols}]"), F.when(old.rlike("[a-z]") | (new.rlike("[A-Z]") & ~value.rlike("[A-Z]")), F.lower(new)).otherwise(new)).otherwise(old)
+    symbol = f"[{symbols}]"
+    between = F.split(value, symbol)
 
-    return _let(code, lambda new: F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), lambda i: at(new, i)), ""))
+    def put(old: Column, new: Column, no_capitals: Column) -> Column:
+        return F.when(old.rlike("[a-z]") | (new.rlike("[A-Z]") & no_capitals), F.lower(new)).otherwise(new)
+
+    def refilled(given: Column) -> Column:
+        news = F.regexp_extract_all(given["code"], F.lit("."), F.lit(0))
+        placed = F.zip_with(F.regexp_extract_all(value, F.lit(symbol), F.lit(0)), news, lambda old, new: put(old, new, given["no_capitals"]))
+        return F.array_join(F.zip_with(between, F.concat(placed, F.array(F.lit(""))), lambda text, new: F.concat(text, new)), "")
+
+    return _let(F.struct(code.alias("code"), (~value.rlike("[A-Z]")).alias("no_capitals")), refilled)
 
 
 def luhn_digit(digits: Column) -> Column:

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -141,6 +142,22 @@ def test_drawings_and_formulas_leave_the_text_around_them():
         assert [text for _, text in page_text.parse_page(source).runs] == runs
 
 
+def test_angle_brackets_in_text_and_long_objects():
+    pages = {
+        "<p>One</p> < 5 people came": ["One", "< 5 people came"],
+        "<3 you all": ["<3 you all"],
+        "<p>One</p>two <a href='x": ["One", "two"],
+        f"<p>One <object data='a'>{'x ' * 30_000}</object> two": ["One two"],
+        "<p>a < b and c > d</p>": ["a < b and c > d"],
+    }
+    for source, runs in pages.items():
+        assert [text for _, text in page_text.parse_page(source).runs] == runs
+    for part in ("<x ", "<a ", "<object>", "a<b "):  # time grows with the length alone
+        started = time.monotonic()
+        page_text.parse_page(part * 250_000)
+        assert time.monotonic() - started < 20
+
+
 def test_main_text_of_pages(spark):
     model = page_text.train_tree_model(labelled_pages(200), steps=300)
     right = every = 0

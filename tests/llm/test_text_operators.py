@@ -210,3 +210,9 @@ def test_empty_tables(spark, tokenizers):
     assert not pseudonyms.pseudonymize(none, "k").collect()
     assert not language_id.identify_languages(none, language_id.train_language_model(none.withColumn("lang", F.lit("x")))).collect()
     assert not compression_quality.score_quality(none, compression_quality.fit([], [])).collect()
+
+
+def test_long_codes_are_refilled_in_one_pass(spark):
+    rows = spark.createDataFrame([("ab-cd " * 20_000, "1234" * 20_000), ("aB-c", "DEF"), ("ab-c", "DE1")], "value string, code string")
+    found = [r[0] for r in rows.select(pseudonyms._refill(F.col("value"), "a-zA-Z", F.col("code"))).collect()]
+    assert found == ["12-34 " * 20_000, "dE-f", "de-1"]

@@ -26,73 +26,59 @@ def orphan_parents(dim: DataFrame) -> DataFrame:
 def hierarchy_paths(dim: DataFrame, save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """Each area's chain of parents, nearest first, and how it ends.
 
-    Walks one level per round: the rows still climbing join the parent
-    lookup on their next code, rows whose chain ends are kept, and the others
-    carry on with the parent's code. Rounds continue until no chain is open,
-    so chains have no length limit; loops end because a parent already
-    reached is never followed twice. ``save(rows, name)`` writes rows to the
-    shared folder and returns them read back, which cuts the lineage; each
-    round's write also counts the chains left open, so no extra pass over the
-    data decides whether to go on.
+    Every area starts with its own parent. In each round a chain that is still
+    open takes over the chain of the last area it reached, so chains double in
+    length: one of 1,000 levels needs ten rounds. An area that comes up twice
+    closes its chain as a loop; from there on only known areas would follow.
+
+    ``save(rows, name)`` writes rows to the shared folder and returns them
+    read back, which cuts the lineage; the same pass counts the open chains.
 
     Output: ``ID, ancestors, depth, top_code, status``.
     """
-    parents = save(
-        dim.where(F.col("CODE").isNotNull())
-        .groupBy(F.col("CODE").alias("_code"))
-        .agg(F.count("*").alias("_n"), F.first("ID").alias("_pid"), F.first("PCODE").alias("_ppcode")),
-        "parents",
+    codes = dim.where("CODE is not null").groupBy(F.col("CODE").alias("_code")).agg(F.count("*").alias("_n"))
+    end = (
+        F.when(F.col("PCODE").isNull(), F.lit(TOP))
+        .when(F.col("_n").isNull(), F.lit(ORPHAN))
+        .when(F.col("_n") > 1, F.lit(AMBIGUOUS))
+        .when(F.col("PCODE") == F.col("CODE"), F.lit(LOOP))
     )
-    open_rows = dim.select(
+    chains = dim.join(codes, F.col("PCODE") == F.col("_code"), "left").select(
         "ID",
         F.col("CODE").alias("own_code"),
-        F.col("PCODE").alias("next_code"),
-        F.array().cast("array<string>").alias("ancestors"),
-        F.array().cast("array<string>").alias("reached"),
+        F.when(end.isNull(), F.array("PCODE")).otherwise(F.array().cast("array<string>")).alias("ancestors"),
+        end.alias("status"),
     )
-    finished = []
     step = 0
     while True:
-        j = open_rows.join(parents, open_rows["next_code"] == parents["_code"], "left")
-        status = (
-            F.when(F.col("next_code").isNull(), F.lit(TOP))
-            .when(F.col("_n").isNull(), F.lit(ORPHAN))
-            .when(F.col("_n") > 1, F.lit(AMBIGUOUS))
-            .when((F.col("_pid") == F.col("ID")) | F.array_contains("reached", F.col("_pid")), F.lit(LOOP))
-        )
-        stepped = j.select(
-            "ID",
-            "own_code",
-            "ancestors",
-            "reached",
-            status.alias("status"),
-            F.col("_code").alias("parent_code"),
-            F.col("_pid").alias("parent_id"),
-            F.col("_ppcode").alias("parent_pcode"),
-        )
         still_open = Observation(f"open_chains_{step}")
-        saved = save(
-            stepped.observe(still_open, F.count(F.when(F.col("status").isNull(), 1)).alias("open")),
-            f"round={step}",
-        )
-        finished.append(saved.where(F.col("status").isNotNull()).select("ID", "own_code", "ancestors", "status"))
-        step += 1
+        chains = save(chains.observe(still_open, F.count(F.when(F.col("status").isNull(), 1)).alias("open")), f"round={step}")
         if not still_open.get["open"]:
             break
-        open_rows = saved.where(F.col("status").isNull()).select(
-            "ID",
-            "own_code",
-            F.col("parent_pcode").alias("next_code"),
-            F.concat("ancestors", F.array("parent_code")).alias("ancestors"),
-            F.concat("reached", F.array("parent_id")).alias("reached"),
-        )
-    done = finished[0]
-    for f in finished[1:]:
-        done = done.unionByName(f)
-    return done.select(
+        chains = _doubled(chains)
+        step += 1
+    return chains.select(
         "ID",
         "ancestors",
         F.size("ancestors").cast("int").alias("depth"),
         F.coalesce(F.try_element_at("ancestors", F.lit(-1)), F.col("own_code")).alias("top_code"),
         "status",
     )
+
+
+def _doubled(chains: DataFrame) -> DataFrame:
+    """Open chains extended by the chain of their last area, whose code only that area has."""
+    ahead = chains.where("own_code is not null").select(
+        F.col("own_code").alias("_last"), F.col("ancestors").alias("_more"), F.col("status").alias("_end")
+    )
+    walked = chains.where("status is null").withColumn("_last", F.element_at("ancestors", -1)).join(ahead, "_last").select(
+        "ID", "own_code", F.concat(F.array("own_code"), "ancestors", "_more").alias("_walk"), "_end"
+    )
+    once = F.array_distinct("_walk")
+    extended = walked.select(
+        "ID",
+        "own_code",
+        F.slice(once, 2, F.size(once)).alias("ancestors"),
+        F.when(F.size(once) < F.size("_walk"), F.lit(LOOP)).otherwise(F.col("_end")).alias("status"),
+    )
+    return extended.unionByName(chains.where("status is not null"))

@@ -60,38 +60,32 @@ def consumer_lag(positions: DataFrame, logs: DataFrame, chunk: int = DEFAULT_CHU
     above the position; ``end_offset`` is null for a partition without
     records.
 
-    Offsets are counted per fixed-width chunk. A position takes whole chunks
-    above its own from that small table and compares offsets one by one only
-    inside its own chunk, so no group is paired with a whole partition.
+    Offsets are counted per fixed-width chunk, and running totals over the
+    chunks say how many records lie above each. A position looks up its own
+    chunk's total and compares offsets one by one only inside that chunk.
     """
     distinct = logs.select(*POSITION).distinct().withColumn("_chunk", chunk_of(F.col("offset"), chunk))
-    per_chunk = distinct.groupBy("topic", "partition", "_chunk").agg(
-        F.count("*").alias("_n"), F.max("offset").alias("_max")
-    )
-    ends = per_chunk.groupBy("topic", "partition").agg((F.max("_max") + 1).alias("end_offset"))
     pos = positions.select(
         "group_id",
         "topic",
         F.col("partition_id").alias("partition"),
         F.col("topic_offset").alias("position"),
-        chunk_of(F.col("topic_offset"), chunk).alias("_pchunk"),
-    )
-    keys = ["group_id", "topic", "partition"]
-    above = (
-        pos.join(per_chunk, ["topic", "partition"])
-        .where(F.col("_chunk") > F.col("_pchunk"))
-        .groupBy(*keys)
-        .agg(F.sum("_n").alias("_above"))
+        chunk_of(F.col("topic_offset"), chunk).alias("_chunk"),
     )
-    within = (
-        pos.join(distinct, ["topic", "partition"])
-        .where((F.col("_chunk") == F.col("_pchunk")) & (F.col("offset") >= F.col("position")))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("_within"))
+    place = ["topic", "partition", "_chunk"]
+    counted = distinct.groupBy(*place).agg(F.count("*").alias("_n"), F.max("offset").alias("_max"))
+    # A position may lie in a chunk without records; that chunk needs a total too.
+    asked = pos.select(*place, F.lit(0).cast("bigint").alias("_n"), F.lit(None).cast("bigint").alias("_max"))
+    per_chunk = counted.unionByName(asked).groupBy(*place).agg(F.sum("_n").alias("_n"), F.max("_max").alias("_max"))
+    log = Window.partitionBy("topic", "partition")
+    later = log.orderBy("_chunk").rowsBetween(1, Window.unboundedFollowing)
+    totals = per_chunk.select(
+        *place, F.coalesce(F.sum("_n").over(later), F.lit(0)).alias("_above"), (F.max("_max").over(log) + 1).alias("end_offset")
     )
+    keys = ["group_id", "topic", "partition"]
+    within = pos.join(distinct, place).where(F.col("offset") >= F.col("position")).groupBy(*keys).agg(F.count("*").alias("_within"))
     return (
-        pos.join(ends, ["topic", "partition"], "left")
-        .join(above, keys, "left")
+        pos.join(totals, place)
         .join(within, keys, "left")
         .select(
             "group_id",
@@ -99,7 +93,7 @@ def consumer_lag(positions: DataFrame, logs: DataFrame, chunk: int = DEFAULT_CHU
             F.col("partition").alias("partition_id"),
             "position",
             "end_offset",
-            (F.coalesce("_above", F.lit(0)) + F.coalesce("_within", F.lit(0))).cast("bigint").alias("pending"),
+            (F.col("_above") + F.coalesce("_within", F.lit(0))).cast("bigint").alias("pending"),
         )
     )
 

@@ -73,6 +73,13 @@ def top_changed_rows(parsed: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def message_digest() -> Column:
+    """SHA-256 of a record's key and value, equal only for the same message; null without a value."""
+    # The key's length keeps key and value apart; -1 stands for a null key.
+    message = F.concat(F.coalesce(F.length("key"), F.lit(-1)).cast("string"), F.lit(":"), F.coalesce("key", F.lit("")), F.col("value"))
+    return F.sha2(message.cast("binary"), 256)
+
+
 def duplicate_deliveries(records: DataFrame) -> DataFrame:
     """Records whose (partition, key, value) appeared at a lower offset.
 
@@ -81,9 +88,7 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
     aggregate that combines map-side; a message delivered very many times is a
     skewed key of the join back, which adaptive execution splits.
     """
-    # The key's length keeps key and value apart; -1 stands for a null key.
-    message = F.concat(F.coalesce(F.length("key"), F.lit(-1)).cast("string"), F.lit(":"), F.coalesce("key", F.lit("")), F.col("value"))
-    msgs = records.where(F.col("value").isNotNull()).select("partition", F.sha2(message.cast("binary"), 256).alias("digest"), "offset")
+    msgs = records.where(F.col("value").isNotNull()).select("partition", message_digest().alias("digest"), "offset")
     first = msgs.groupBy("partition", "digest").agg(F.min("offset").alias("first_offset"))
     return (
         msgs.join(first, ["partition", "digest"])

@@ -41,6 +41,21 @@ def running_max_before(
     )
 
 
+def running_max_until(
+    df: DataFrame, groups: Sequence[str], order: str, value: str, out: str, chunk: int = DEFAULT_CHUNK
+) -> DataFrame:
+    """Add ``out``: the greatest ``value`` among rows of the same group with
+    the same or a lower ``order``. ``groups`` and ``order`` are never null."""
+    with_chunk = df.withColumn("_chunk", chunk_of(F.col(order), chunk))
+    keys = [*groups, "_chunk"]
+    local = Window.partitionBy(*keys).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = with_chunk.withColumn("_local", F.max(value).over(local))
+    summary = with_chunk.groupBy(*keys).agg(F.max(value).alias("_chunk_max"))
+    earlier = Window.partitionBy(*groups).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summary.withColumn("_carried", F.max("_chunk_max").over(earlier)).drop("_chunk_max")
+    return scanned.join(carried, keys).withColumn(out, F.greatest("_local", "_carried")).drop("_chunk", "_local", "_carried")
+
+
 def number_rows(
     df: DataFrame, groups: Sequence[str], order: Sequence[str], chunk_column: str, out: str, chunk: int = DEFAULT_CHUNK
 ) -> DataFrame:

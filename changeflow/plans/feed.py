@@ -1,17 +1,23 @@
-"""Jobs over the change topic itself: parse, quarantine, audit, archive."""
+"""Jobs over the change topic itself: parse, quarantine, audit, archive, land, erase."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changeflow.functions.time import utc_date
 from changeflow.operators import audit
 from changeflow.operators import envelopes as E
+from changeflow.operators import erasure, transactions
 from changeflow.operators.progress import offset_ranges
 from changeflow.plans import CHANGE_TOPIC, MAX_FILES_PER_BATCH, PROVINCE_TABLE, change_log, read_or_empty, stream_source_path
+from changeflow.schemas import LOG_SCHEMA
 from changeflow.session import new_output_dir
 from changeflow.sinks.files import write_table
+from changeflow.sinks.landing import LandingTable
 from changeflow.sinks.topics import write_batch_partition
 from changeflow.sources.tables import table_path
 from changeflow.sources.topics import read_log, read_log_stream
@@ -149,3 +155,58 @@ def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of updates: each changed field with its value before and after."""
     changes = audit.field_changes(E.parse_envelopes(change_log(spark, data_dir)))
     return write_table(changes, new_output_dir(spark, "field_changes"))
+
+
+def join_source_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source transactions with their number of changes, their tables and whether they are complete.
+
+    The changes are written apart, under ``complete=true`` and
+    ``complete=false``, so that readers of the former never see half a
+    transaction. Messages are shuffled once, for that write; everything before
+    it works on digests and positions.
+    """
+    out = new_output_dir(spark, "source_transactions")
+    changes = write_table(transactions.transaction_changes(E.parse_envelopes(change_log(spark, data_dir)), E.envelope_columns()), f"{out}/changes")
+    deliveries = transactions.first_deliveries(changes)
+    found = write_table(transactions.transactions(deliveries), f"{out}/transactions")
+    positions = deliveries.join(found.select("xid", "complete"), "xid").select("partition", "offset", "complete")
+    messages = changes.drop("digest", "commits").join(positions, ["partition", "offset"]).dropDuplicates(["partition", "offset"])
+    messages.write.partitionBy("complete").parquet(f"{out}/joined")
+    return found
+
+
+def erase_deleted_users(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Write the change topic without its deleted users and all that belongs to them.
+
+    Returns the erased source rows with their number of records. Everything
+    else, malformed messages included, is kept as it is, under
+    ``<location>/change_log.parquet``.
+    """
+    out = location or new_output_dir(spark, "erase_deleted_users")
+    changes = write_table(erasure.ownership(E.parse_envelopes(change_log(spark, data_dir))), f"{out}/ownership")
+    rows = write_table(erasure.rows_to_erase(changes), f"{out}/rows")
+    erased = changes.select("partition", "offset", *erasure.SOURCE_ROW).join(rows, erasure.SOURCE_ROW)
+    kept = change_log(spark, data_dir).join(erased.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    kept.select(*LOG_SCHEMA.fieldNames()).write.parquet(f"{out}/change_log.parquet")
+    return erased.groupBy(*erasure.SOURCE_ROW).agg(F.count("*").alias("records"))
+
+
+def land_overlapping_exports(
+    spark: SparkSession, data_dir: str, overlap: dt.timedelta = dt.timedelta(hours=6), location: str | None = None
+) -> DataFrame:
+    """Land the change topics export by export, one for each UTC day, storing every record once.
+
+    An export reaches ``overlap`` back into the day before. Returns what each
+    brought per topic partition: records received, repeated, stored, and
+    filled in below offsets that earlier exports had stored.
+    """
+    records = read_log(spark, table_path(data_dir, "change_log"))
+    days = [r["day"] for r in records.select(utc_date(F.col("timestamp")).alias("day")).distinct().orderBy("day").collect()]
+    table = LandingTable(spark, location or new_output_dir(spark, "landed_exports"))
+    for number, day in enumerate(days):
+        start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+        table.load(records.where((F.col("timestamp") >= F.lit(start - overlap)) & (F.col("timestamp") < F.lit(start + dt.timedelta(days=1)))), number)
+    load = F.regexp_extract("_batch", "([0-9]+)$", 1).cast("int")
+    exports = spark.createDataFrame(list(enumerate(days)), "number int, export_date date")
+    counts = ["received", "repeated", "stored", "filled"]
+    return table.loads().withColumn("number", load).join(F.broadcast(exports), "number").select("export_date", "topic", "partition", *counts)

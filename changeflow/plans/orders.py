@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.json import number_value, scalar_text
+from changeflow.functions.json import field, number_value, scalar_text
+from changeflow.operators import envelopes as E
+from changeflow.operators.binding import bind_area
 from changeflow.operators.current import current_fields, image_field
-from changeflow.operators.orders import CUSTOMER, first_orders, totals_by_area
+from changeflow.operators.dimension import stored_rows
+from changeflow.operators.orders import CUSTOMER, area_names_as_ordered, first_orders, totals_by_area
+from changeflow.plans import PROVINCE_TABLE, change_log
 from changeflow.plans.dimension import area_hierarchy_paths
 from changeflow.session import new_output_dir
 from changeflow.sinks.files import write_table
@@ -17,6 +21,7 @@ from changeflow.sources.tables import read_table, table_path
 from changeflow.sources.topics import read_log
 
 ORDER_TOPIC = "ods_order_warn"
+ORDER_TABLE = "order_warn"
 LINE_TOPIC = "ods_order_detail"
 PRODUCT_TOPIC = "ods_sku_warn"
 AMOUNT = "decimal(38,9)"
@@ -125,3 +130,26 @@ def widen_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     widened = lines.join(products.drop(*lookups), "sku_id", "left")
     columns = ["line_id", "order_id", "sku_id", "sku_name", "sku_num", "order_price", "spu_name", "tm_name", "category3_name"]
     return write_table(widened.select(*columns), f"{out}/lines")
+
+
+def order_areas_as_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order with the name its area had when the order was placed.
+
+    The first change to an order, by offset, places it. Area changes apply
+    as in ``province_dimension_as_of``. The topic is parsed once, and the few
+    columns that either side needs are written in between.
+    """
+    parsed = E.parse_envelopes(change_log(spark, data_dir))
+    is_area = ~E.is_rejected() & E.has_fields() & E.table_is([PROVINCE_TABLE])
+    is_order = E.table_is([ORDER_TABLE])
+    changes = parsed.where(is_area | is_order).select(
+        is_order.alias("is_order"), "offset", "partition", "timestamp", *bind_area(E.forwarded_fields())[:2],
+        E.row_id(F.col("_data")).alias("order_id"), scalar_text(field(F.col("_data"), "province_id")).alias("province_id"),
+    )
+    changes = write_table(changes, new_output_dir(spark, "order_areas_as_ordered"))
+    first = F.min_by(F.struct("timestamp", "province_id"), F.struct("offset", "partition")).alias("first")
+    orders = changes.where("is_order and order_id is not null").groupBy("order_id").agg(first)
+    placed = orders.select("order_id", F.col("first.timestamp").alias("ordered_at"), "first.province_id")
+    versions = changes.where("not is_order").select("ID", "NAME", F.col("offset").alias("_offset"), F.col("partition").alias("_partition"), F.col("timestamp").alias("changed_at"))
+    stored = stored_rows(read_table(spark, data_dir, "dim_province")).select("ID", "NAME", "_offset", "_partition", F.lit(None).cast("timestamp").alias("changed_at"))
+    return area_names_as_ordered(placed, stored.unionByName(versions)).select("order_id", "ordered_at", "province_id", "area_name")

@@ -31,6 +31,10 @@ JOBS = [
     splitter.write_keyed_ods_topics,
     splitter.order_user_status,
     feed.audit_field_changes,
+    feed.join_source_transactions,
+    feed.erase_deleted_users,
+    feed.land_overlapping_exports,
+    orders.order_areas_as_ordered,
     orders.load_order_facts,
     orders.order_totals_by_area,
     orders.widen_order_lines,

@@ -13,6 +13,7 @@ import gzip
 import hashlib
 import re
 from collections.abc import Iterator, Sequence
+from typing import IO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -22,22 +23,26 @@ from pyspark.sql import functions as F
 from changeflow.llm.storage import store
 from changeflow.session import new_output_dir
 
-RECORDS_PER_FILE = 2_000
+#: Payload bytes that a file holds on average, before compression.
+FILE_BYTES = 32 << 20
 ENTRIES_PER_MERGE = 50_000
 #: Smaller payloads are stored again rather than referred to.
 MIN_REVISIT_BYTES = 100
 LINE, END = "\r\n", "\r\n\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
-def write_archive(pages: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+def write_archive(pages: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> None:
     """Write one WARC record per row of ``pages (id, url, captured, payload)``.
 
     A null payload is an empty one, a null URL is left out. Of equal payloads
     of ``MIN_REVISIT_BYTES`` or more, the one with the smallest id is stored
     as ``response``; the others are ``revisit`` records without payload.
+    A file takes as many records as fill ``file_bytes`` at their mean size.
     """
     payload = F.coalesce("payload", F.lit(""))
     digest = F.sha2(payload.cast("binary"), 256)
+    mean = pages.agg(F.avg(F.octet_length("payload"))).first()[0]
     narrow = pages.select("id", digest.alias("digest"), F.octet_length(payload).alias("bytes")).where(F.col("bytes") >= MIN_REVISIT_BYTES)
     firsts = narrow.groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     revisits = narrow.join(firsts, "digest").where("id > first").select("id", "digest", "first").distinct()
@@ -49,11 +54,13 @@ def write_archive(pages: DataFrame, path: str, records_per_file: int = RECORDS_P
         F.lit(f"{LINE}WARC-Date: "), F.date_format("captured", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
         F.coalesce(F.concat(F.lit(f"{LINE}WARC-Target-URI: "), F.regexp_replace("url", "[\r\n]", "")), F.lit("")),
         F.lit(f"{LINE}WARC-Payload-Digest: sha256:"), F.col("digest"),
+        F.when(again, f"{LINE}WARC-Profile: {SAME_PAYLOAD}").otherwise(""),
         F.coalesce(F.concat(F.lit(f"{LINE}WARC-Refers-To: <urn:capture:"), F.col("first").cast("string"), F.lit(">")), F.lit("")),
         F.lit(f"{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "),
         F.when(again, 0).otherwise(F.octet_length("payload")).cast("string"), F.lit(END), F.when(again, "").otherwise(F.col("payload")),
     )
-    rows.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", records_per_file).text(path)
+    per_file = max(1, int(file_bytes / max(mean or 0, 1_000)))
+    rows.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").option("maxRecordsPerFile", per_file).text(path)
 
 
 def url_key(url: str | None) -> str:
@@ -66,17 +73,19 @@ def url_key(url: str | None) -> str:
     return ",".join(reversed(host.split("."))) + ")" + (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
 
 
-def parse_records(content: bytes) -> Iterator[tuple[dict[str, str], int, bytes]]:
-    """Header fields, offset and payload of each record of an uncompressed WARC file."""
-    at = 0
-    while at < len(content):
-        stop = content.index(b"\r\n\r\n", at)
-        lines = content[at:stop].decode().split(LINE)
-        fields = dict(line.split(": ", 1) for line in lines[1:])
-        start = stop + len(END)
-        size = int(fields["Content-Length"])
-        yield fields, at, content[start : start + size]
-        at = start + size + len(END)
+def parse_records(archive: IO[bytes]) -> Iterator[tuple[dict[str, str], int, bytes]]:
+    """Header fields, offset and payload of each record of a WARC file, read one by one.
+
+    The offset counts uncompressed bytes; seeking there reads that record.
+    """
+    while True:
+        at = archive.tell()
+        if not archive.readline():
+            return
+        lines = iter(lambda: archive.readline().decode().rstrip(LINE), "")
+        fields = dict(line.split(": ", 1) for line in lines)
+        yield fields, at, archive.read(int(fields["Content-Length"]))
+        archive.read(len(END))
 
 
 INDEX = (
@@ -111,7 +120,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for name, content in zip(batch.column("path").to_pylist(), batch.column("content")):
                 entries = []
-                for fields, offset, payload in parse_records(gzip.decompress(content.as_py())):
+                for fields, offset, payload in parse_records(gzip.open(pa.BufferReader(content.as_buffer()))):
                     kind, declared, url = fields["WARC-Type"], fields["WARC-Payload-Digest"].removeprefix("sha256:"), fields.get("WARC-Target-URI")
                     found = hashlib.sha256(payload).hexdigest() if kind == "response" else declared
                     entries.append((

@@ -1,6 +1,8 @@
 """Operators that compare or combine rows, against brute force. All texts and pages are made up for the tests."""
 
+import gzip
 import hashlib
+import io
 import random
 import re
 import time
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from changeflow.llm import mixing, page_text, prefix_join, web_archive
 from changeflow.llm.components import connected_components
 from changeflow.llm.labelled_pages import labelled_pages
+from changeflow.session import new_output_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -67,6 +70,22 @@ def test_archive_round_trip(spark):
     assert not web_archive.capture_history(pages.where("false")).collect()
 
 
+def test_archived_records_are_found_by_offset(spark):
+    rows = [(i, f"http://a.example/{i}", f"<p>{i % 4}</p>" * 60 * (1 + i % 4)) for i in range(40)]
+    pages = spark.createDataFrame(rows, "id long, url string, payload string").withColumn("captured", F.timestamp_seconds("id"))
+    path = new_output_dir(spark, "archive")
+    web_archive.write_archive(pages.coalesce(1), path, file_bytes=10_000)
+    files = {r.path.rsplit("/", 1)[-1]: r.content for r in spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(path).collect()}
+    assert len(files) > 1
+    for r in web_archive.read_archive(spark, path).collect():
+        archive = gzip.open(io.BytesIO(files[r.run]))
+        archive.seek(r.offset)
+        fields, _, payload = next(web_archive.parse_records(archive))
+        assert fields["WARC-Target-URI"] == r.url == rows[r.id][1]
+        assert payload.decode() == (rows[r.id][2] if r.record_type == "response" else "")
+        assert ("WARC-Profile" in fields) == (r.record_type == "revisit") == (r.id >= 4)
+
+
 def test_loser_tree_merges_any_runs():
     rng = random.Random(1)
     for n in range(9):

@@ -9,6 +9,7 @@ variable ``TOKENIZER_DIR`` names, unless another is given.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,9 +60,15 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pseudonymize(documents: DataFrame) -> DataFrame:
-    """``pseudonyms.pseudonymize`` with the session's key; ``n_chars`` follows the new text."""
-    key = documents.sparkSession.conf.get(KEY_SETTING, "changeflow")
-    return pseudonyms.pseudonymize(documents, key).withColumn("n_chars", F.length("text").cast("long"))
+    """``pseudonyms.pseudonymize`` with the session's key; ``n_chars`` follows the new text.
+
+    Without a key in ``KEY_SETTING``, the session draws one that nobody knows:
+    its pseudonyms cannot be linked to those of other sessions.
+    """
+    conf = documents.sparkSession.conf
+    if not conf.get(KEY_SETTING, ""):
+        conf.set(KEY_SETTING, secrets.token_hex(32))
+    return pseudonyms.pseudonymize(documents, conf.get(KEY_SETTING)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

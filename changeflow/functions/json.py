@@ -107,10 +107,15 @@ def integral_value(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "BIGINT", F.try_variant_get(value, "$", "bigint"))
 
 
+def is_number(value: Column) -> Column:
+    """Whether a value is a JSON number, however many digits it has."""
+    kept_as_text = F.try_variant_get(value, "$", "string").startswith(_MARK)
+    return F.coalesce(F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)") | kept_as_text, F.lit(False))
+
+
 def number_value(value: Column, decimal: str) -> Column:
     """A JSON number as ``decimal``, rounded half up; null for other values and beyond its range."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)") | F.try_variant_get(value, "$", "string").startswith(_MARK)
-    return F.when(is_number, scalar_text(value).try_cast(decimal))
+    return F.when(is_number(value), scalar_text(value).try_cast(decimal))
 
 
 def comparable_text(value: Column) -> Column:

@@ -16,6 +16,7 @@ from changeflow.operators.dimension import (
     image_changes,
     stored_rows,
 )
+from changeflow.operators.field_types import field_types, typed_rows
 from changeflow.operators.latest import latest_per_key
 from changeflow.operators.ordered import next_in_order
 from changeflow.plans import MAX_FILES_PER_BATCH, PROVINCE_TABLE, PROVINCE_TOPIC, change_log, stream_source_path
@@ -254,6 +255,24 @@ def current_rows_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read_or_empty(CURRENT_ROW_SCHEMA)
 
 
+def load_typed_topics(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """The current rows of every ``ods_`` topic as a table with typed columns.
+
+    Returns the type chosen for each field; the tables lie under
+    ``<location>/topic=<topic>``. Only the list of fields comes to the driver,
+    which names the columns.
+    """
+    out = location or new_output_dir(spark, "load_typed_topics")
+    rows = current_rows_all_tables(spark, data_dir)
+    types = write_table(field_types(rows), f"{out}/types")
+    columns: dict[str, dict[str, str]] = {}
+    for field in types.orderBy("topic", "field_name").collect():
+        columns.setdefault(field["topic"], {})[field["field_name"]] = field["data_type"]
+    for topic, kinds in columns.items():
+        typed_rows(rows.where(F.col("topic") == topic), kinds).write.parquet(f"{out}/topic={topic}")
+    return types
+
+
 def area_hierarchy_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each area's chain of parent codes up to the top, and how it ends."""
     out = new_output_dir(spark, "area_hierarchy_paths")

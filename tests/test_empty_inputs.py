@@ -49,6 +49,7 @@ JOBS = [
     dimension.province_dimension_diff,
     dimension.province_dimension_history,
     dimension.current_rows_all_tables,
+    dimension.load_typed_topics,
     dimension.area_hierarchy_paths,
     dimension.orphan_area_parents,
     dimension.lookup_areas_by_name,

@@ -202,15 +202,16 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     common = _common_shingles(documents, width)
-    first = store(_signatures(documents, width, percent, common), "prefix_join")
-    signatures = store(_signatures(documents, width, percent, np.union1d(common, _crowded_shingles(first))), "prefix_join")
+    crowded = _crowded_shingles(_signatures(documents, width, percent, common))
+    signatures = store(_signatures(documents, width, percent, np.union1d(common, crowded)), "prefix_join")
     sets = store(
         signatures.where("n_shingles > 0").groupBy("set_key", "n_shingles", "group_key").agg(F.min("doc_id").alias("node")), "prefix_join"
     )
 
-    groups = signatures.where(F.size("prefix") > 0).dropDuplicates(["group_key"]).select("group_key", "prefix")
+    # the condition on the key, which a join would add to one use only, lets all uses share one shuffle
+    groups = signatures.where("size(prefix) > 0 and group_key is not null").dropDuplicates(["group_key"]).select("group_key", "prefix")
     postings = groups.select("group_key", F.posexplode("prefix").alias("place", "shingle"))
-    shared = postings.groupBy("shingle").agg(F.min("group_key").alias("x"), F.max("group_key").alias("y")).where("x <> y").select("shingle")
+    shared = postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1").select("shingle")
     members = sets.select("group_key", "node", F.col("n_shingles").alias("size"))
     across = postings.join(shared, "shingle").join(members, "group_key").selectExpr("shingle as key", "group_key", "node", "size", "place", "1L as weight")
     alike = members.groupBy("group_key").agg(F.count("*").alias("n")).where("n > 1").select("group_key")
@@ -238,7 +239,9 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     for side in "ab":
         pairs = pairs.join(groups.select(F.col("group_key").alias(f"{side}_group_key"), F.col("prefix").alias(f"{side}_prefix")), f"{side}_group_key", "left")
     common = F.size(F.array_intersect("a_prefix", "b_prefix"))
-    pairs = pairs.withColumn("common", common).where("a_group_key is null or " + _may_link("common", "a_size", "b_size", percent)).select("a", "b")
+    pairs = store(
+        pairs.withColumn("common", common).where("a_group_key is null or " + _may_link("common", "a_size", "b_size", percent)).select("a", "b"), "prefix_join"
+    )
     every = links.unionByName(_verified(pairs, documents, width, percent))
     labels = connected_components(every)
     classes = sets.join(labels, "node", "left").select("set_key", "n_shingles", F.coalesce("component", "node").alias("component"))

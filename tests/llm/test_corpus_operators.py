@@ -49,6 +49,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert not prefix_join.near_duplicates(docs.where("false")).collect()
 
 
+def test_near_duplicates_store_prefixes_once(spark, monkeypatch):
+    stored, store = [], prefix_join.store
+    monkeypatch.setattr(prefix_join, "store", lambda df, job: stored.append(df.columns) or store(df, job))
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(words), " ".join([*words, "more"]), "other words stand here alone today"]
+    found = prefix_join.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 2}
+    assert sum("prefix" in columns for columns in stored) == 1
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (129, 50), (50, 129)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}

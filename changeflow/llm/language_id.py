@@ -65,9 +65,13 @@ class ByteGru:
         return out
 
     def _probabilities(self, ahead: np.ndarray, back: np.ndarray) -> np.ndarray:
-        scores = ahead @ self.weights["ahead_out"] + back @ self.weights["back_out"] + self.weights["bias"]
-        scores = np.exp(scores - scores.max(axis=-1, keepdims=True))
-        return scores / scores.sum(axis=-1, keepdims=True)
+        scores = ahead @ self.weights["ahead_out"]  # changed in place: copies would be as large as the states
+        scores += back @ self.weights["back_out"]
+        scores += self.weights["bias"]
+        scores -= scores.max(axis=-1, keepdims=True)
+        np.exp(scores, out=scores)
+        scores /= scores.sum(axis=-1, keepdims=True)
+        return scores
 
     def label(self, segments: np.ndarray) -> np.ndarray:
         """Language probabilities of every position of time-major byte segments."""

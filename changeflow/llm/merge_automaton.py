@@ -17,7 +17,6 @@ import json
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +27,7 @@ from changeflow.llm.text import as_string, text_slices
 END = "</w>"
 #: Contractions, runs of letters, single digits and runs of other characters.
 WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: Pieces of text and words remembered by one Python worker (some 200 MB).
+#: Pieces of text and words remembered by one task (some 200 MB).
 CACHED_PIECES, CACHED_WORDS = 250_000, 700_000
 
 
@@ -158,6 +157,7 @@ class WordEncoder(dict):
             self.clear()
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
+            self.automaton.arcs.clear()
         if self.special_pattern is None or not self.special_pattern.search(text):
             return self._plain(text)
         return b"".join(
@@ -168,12 +168,6 @@ class WordEncoder(dict):
         return " ".join(map(self.labels.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=1)
-def word_encoder(tokenizer_file: str) -> WordEncoder:
-    """The encoder of one vocabulary, kept by the Python worker from task to task."""
-    return WordEncoder(tokenizer_file)
-
-
 def encode_texts(documents: DataFrame, tokenizer_file: str, text_column: str = "text", decode: bool = False) -> DataFrame:
     """Add ``token_ids`` and, if asked for, their ``decoded`` text to every row.
 
@@ -192,14 +186,10 @@ def encode_texts(documents: DataFrame, tokenizer_file: str, text_column: str = "
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema.fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(tokenizer_file)
-        try:
-            for batch in text_slices(batches, text_column, 4 << 20):
-                ids = [encoder.encode(t) for t in as_string(batch.column(text_column)).to_pylist()]
-                columns = [pa.array(ids, pa.binary()), *[pa.array(map(encoder.decode, ids), pa.string())] * decode]
-                yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*names, *(x.split()[0] for x in added)])
-        finally:  # the worker may go on to other work, which needs the memory
-            encoder.clear()
-            encoder.known.clear()
+        encoder = WordEncoder(tokenizer_file)  # ends with the task: the worker may go on to other work, which needs the memory
+        for batch in text_slices(batches, text_column, 4 << 20):
+            ids = [encoder.encode(t) for t in as_string(batch.column(text_column)).to_pylist()]
+            columns = [pa.array(ids, pa.binary()), *[pa.array(map(encoder.decode, ids), pa.string())] * decode]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *columns], names=[*names, *(x.split()[0] for x in added)])
 
     return documents.mapInArrow(run, ", ".join([schema, *added]))

@@ -11,11 +11,14 @@ from pyspark.sql import SparkSession
 # broadcast joins from measured sizes. Micro-batches are persisted once and
 # written several times; letting adaptive execution coalesce persisted plans
 # keeps a small batch from being written as one file per shuffle partition.
+# Rows go to Python in batches limited by bytes, since a batch of long texts
+# stands in memory several times, in the JVM and in every Python worker.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 

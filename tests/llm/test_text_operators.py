@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from changeflow.llm import compression_quality, language_id, merge_automaton, pseudonyms, spot_signatures, token_quality
 from changeflow.llm.sampling import held_out
 from changeflow.llm.text import as_string, split_words, text_slices
+from changeflow.session import configure
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 ODD_TEXTS = [
@@ -216,3 +217,28 @@ def test_long_codes_are_refilled_in_one_pass(spark):
     rows = spark.createDataFrame([("ab-cd " * 20_000, "1234" * 20_000), ("aB-c", "DEF"), ("ab-c", "DE1")], "value string, code string")
     found = [r[0] for r in rows.select(pseudonyms._refill(F.col("value"), "a-zA-Z", F.col("code"))).collect()]
     assert found == ["12-34 " * 20_000, "dE-f", "de-1"]
+
+
+def test_workers_free_the_encoder(spark, tokenizers):
+    texts = documents(spark, ["a few words of text"] * 8)
+    merge_automaton.encode_texts(texts, f"{tokenizers}/word_bpe_49k.json").collect()
+
+    def held(batches):
+        import gc
+
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([sum(type(x).__name__ == "WordEncoder" for x in gc.get_objects())])], names=["n"])
+
+    assert texts.mapInArrow(held, "n long").agg(F.max("n")).first()[0] == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    configure(spark)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows]), pa.array([batch.nbytes])], names=["rows", "bytes"])
+
+    texts = spark.range(0, 2000, 1, 1).select(F.repeat(F.lit("two words "), 1000).alias("text"))
+    rows, largest = texts.mapInArrow(sizes, "rows long, bytes long").agg(F.sum("rows"), F.max("bytes")).first()
+    assert rows == 2000 and largest < 5 << 20
